@@ -22,4 +22,5 @@ def audit_fields(doc: Column) -> Column:
     """``fields`` of the first element of a JSON-array document; NULL when the
     document is NULL, not valid JSON, or not an array of objects."""
     parsed = F.from_json(doc, AUDIT_DOC_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.element_at(parsed, 1).getField("fields")
+    is_array = F.ltrim(doc).startswith("[")
+    return F.when(is_array, F.element_at(parsed, 1).getField("fields"))
