@@ -51,6 +51,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     append to it; the returned DataFrame reads the stored files, so its lineage
     starts at the stored table.
     """
+    if partition_by:
+        # Range-partitioning on the partition columns gives each task a
+        # contiguous slice of dates: few files per date, balanced tasks even
+        # when one date is much larger than the rest.
+        df = df.repartitionByRange(*partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
