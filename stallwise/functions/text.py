@@ -23,4 +23,4 @@ def audit_fields(doc: Column) -> Column:
     document is NULL, not valid JSON, or not an array of objects."""
     parsed = F.from_json(doc, AUDIT_DOC_SCHEMA, {"mode": "PERMISSIVE"})
     is_array = F.ltrim(doc).startswith("[")
-    return F.when(is_array, F.element_at(parsed, 1).getField("fields"))
+    return F.when(is_array, F.try_element_at(parsed, F.lit(1)).getField("fields"))

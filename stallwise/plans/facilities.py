@@ -618,7 +618,7 @@ def live_rate_count_job(spark: SparkSession, root: str) -> DataFrame:
 def primary_address(spots: DataFrame) -> DataFrame:
     """The lowest-id address of each facility, from its own list (no shuffle)."""
     first = F.array_min(F.filter("addresses", lambda a: a["address_id"].isNotNull()))
-    best = F.coalesce(first, F.element_at("addresses", 1))
+    best = F.coalesce(first, F.try_element_at("addresses", F.lit(1)))
     return spots.filter(F.size("addresses") > 0).select("parking_spot_id", best.alias("a")).select(
         "parking_spot_id", "a.address_id", "a.latitude", "a.longitude", "a.street_address", "a.city"
     )
