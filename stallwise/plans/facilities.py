@@ -18,6 +18,7 @@ from stallwise.functions import time as T
 from stallwise.operators.runs import contiguous_runs
 from stallwise.plans.common import int_mean, linked_opportunities, spot_zones
 from stallwise.plans.context import Run
+from stallwise.plans.proximity import spot_neighbors_of
 from stallwise.plans.ledger import (
     current_rentals_of,
     ledger_facts_of,
@@ -638,3 +639,47 @@ def first_last_sale(ledger_facts: DataFrame) -> DataFrame:
 def first_last_sale_job(spark: SparkSession, root: str) -> DataFrame:
     """Creation times of each facility's earliest and latest good rental."""
     return first_last_sale(ledger_facts_of(Run.of(spark, root)))
+
+
+# ---------------------------------------------------------------- neighbour revenue
+
+QUARTILE_NAMES = ("upper", "upper_mid", "lower_mid", "lower")
+
+
+def neighbor_revenue(neighbors: DataFrame, spots: DataFrame, ledger_facts: DataFrame, as_of: dt.datetime,
+                     home_tz: str, max_miles: float = 0.25) -> DataFrame:
+    """Mean past-four-week good transient revenue of on-sale neighbours, overall and by revenue quartile.
+
+    Revenue is summed per neighbour spot before it meets the pairs, so each
+    spot's rentals are counted once however many opportunity pairs name it.
+    """
+    wall = T.week_bounds(as_of, -4, 0, tz=home_tz)
+    bounds = (T.utc_of_wall(wall[0], home_tz), T.utc_of_wall(wall[1], home_tz))
+    on_sale = spots.filter(F.col("status") == F.lit("on_sales_allowed")).select(F.col("parking_spot_id").alias("comp"))
+    pairs = (
+        neighbors.filter((F.col("distance_miles") <= max_miles) & F.col("origin_parking_spot_id").isNotNull())
+        .select(F.col("origin_parking_spot_id").alias("parking_spot_id"), F.col("comp_parking_spot_id").alias("comp"))
+        .join(on_sale, "comp", "left_semi").distinct()
+    )
+    rows = ledger_facts.filter(_created_prefilter(bounds)).filter(
+        (F.col("transient_or_monthly") == F.lit("Transient")) & T.in_range(F.col("created"), bounds)
+    )
+    per_comp = (
+        rows.select(F.col("parking_spot_id").alias("comp"), "ledger_id", "price", "is_good_rental").distinct()
+        .groupBy("comp").agg(F.coalesce(F.sum(F.when(F.col("is_good_rental"), F.col("price"))), F.lit(0))
+                             .cast("double").alias("revenue"))
+    )
+    ranked = pairs.join(per_comp, "comp").withColumn(
+        "_q", F.ntile(4).over(Window.partitionBy("parking_spot_id").orderBy(F.col("revenue").desc(), "comp"))
+    )
+    return ranked.groupBy("parking_spot_id").agg(
+        F.avg("revenue").alias("total_microclimate_average"),
+        *[F.avg(F.when(F.col("_q") == i + 1, F.col("revenue"))).alias(f"{n}_microclimate_average")
+          for i, n in enumerate(QUARTILE_NAMES)],
+    )
+
+
+def neighbor_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean revenue of nearby on-sale facilities, overall and by quartile."""
+    run = Run.of(spark, root)
+    return neighbor_revenue(spot_neighbors_of(run), run.raw("spots"), ledger_facts_of(run), run.as_of, run.home_tz)
