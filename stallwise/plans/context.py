@@ -33,6 +33,7 @@ class Run:
         self.home_tz = home_tz
         self._raw: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
+        self._locations: dict[str, str] = {}
         self._lock = threading.RLock()
 
     @classmethod
@@ -62,3 +63,10 @@ class Run:
 
     def is_stored(self, name: str) -> bool:
         return name in self._stored
+
+    def location(self, name: str) -> str:
+        """A storage location owned by this run, the same on every call."""
+        with self._lock:
+            if name not in self._locations:
+                self._locations[name] = new_table_path(self.spark, name)
+            return self._locations[name]
