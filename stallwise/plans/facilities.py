@@ -37,7 +37,8 @@ def _widened_utc(bounds: tuple[dt.datetime, dt.datetime]) -> tuple[dt.datetime,
 def _created_prefilter(bounds: tuple[dt.datetime, dt.datetime]) -> Column:
     lo, hi = _widened_utc(bounds)
     return (
-        (F.col("created_date") >= F.lit(lo.date())) & (F.col("created_date") <= F.lit(hi.date()))
+        (F.col("created_month") >= F.lit(lo.date().replace(day=1)))
+        & (F.col("created_month") <= F.lit(hi.date().replace(day=1)))
         & T.in_range(F.col("created"), (lo, hi))
     )
 

@@ -30,10 +30,13 @@ def ledger_refresh(run: Run) -> DataFrame:
         ("rental_fee_summary", lambda: ledger.rental_fee_summary(ledger.current_rentals_of(run)), None),
         ("rental_ledger", lambda: ledger.rental_ledger(ledger.current_rentals_of(run), run.raw("spots"),
                                                        run.raw("cities"), ledger.fx_daily_rates_of(run)),
-         ["created_date"]),
+         ["created_month"]),
         ("rental_facts", lambda: ledger.rental_facts(ledger.current_rentals_of(run)), None),
     ]
-    stored = [(name, run.stored(name, build, partition_by, refresh=True)) for name, build, partition_by in builds]
+    stored = [
+        (name, run.stored(name, build, partition_by, refresh=True, sort_by=["created_date"] if partition_by else None))
+        for name, build, partition_by in builds
+    ]
     visible = {"rental_ledger": ledger.LEDGER_COLUMNS, "rental_facts": ledger.FACT_COLUMNS}
     return _counts([(name, df.select(*visible.get(name, df.columns))) for name, df in stored])
 

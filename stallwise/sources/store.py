@@ -44,7 +44,8 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/stallwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` whole to ``path`` (replacing what is there) and read it back.
 
     Overwrite semantics make a rerun after a stop replace the table rather than
@@ -53,9 +54,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     if partition_by:
         # Range-partitioning on the partition columns gives each task a
-        # contiguous slice of dates: few files per date, balanced tasks even
-        # when one date is much larger than the rest.
+        # contiguous slice of them: few files per folder, and balanced tasks
+        # even when one folder is much larger than the rest.
         df = df.repartitionByRange(*partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str = "sf0.01") -> str:
+def data_dir(scale: str) -> str:
+    """A folder of the test tables: sf0.001, sf0.01, sf0.1 or odd."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -22,5 +23,6 @@ def spark():
         .config("spark.checkpoint.dir", store)
         .getOrCreate()
     )
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
