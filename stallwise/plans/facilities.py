@@ -104,6 +104,54 @@ def period_sales(ledger_facts: DataFrame, zones: DataFrame, period: SalesPeriod,
     return rows.groupBy("parking_spot_id").agg(*aggs)
 
 
+def period_sales_family(ledger_facts: DataFrame, zones: DataFrame, presets: dict[str, SalesPeriod],
+                        as_of: dt.datetime, home_tz: str) -> DataFrame:
+    """Several ``period_sales`` presets in one pass: one scan, one zone join, one aggregation.
+
+    Each preset's measures become columns prefixed with its name; a spot has
+    a row when any preset has a qualifying rental.
+    """
+    bounds = {name: sales_bounds(p, as_of, home_tz) for name, p in presets.items()}
+    widened = [_created_prefilter(b) for b in bounds.values()]
+    rows = ledger_facts.filter(_any(widened))
+    rows = rows.join(zones, "parking_spot_id", "inner").withColumn(
+        "_local", T.utc_to_zone(F.col("created"), F.col("timezone"))
+    )
+    good = F.col("is_good_rental")
+    aggs, names = [], {}
+    for name, p in presets.items():
+        q = T.in_range(F.col("_local"), bounds[name]) & (F.col("transient_or_monthly") == F.lit(p.kind))
+        if p.good_only:
+            q = q & good
+        measures = {
+            "total_gross_revenue": F.coalesce(F.sum(F.when(q & good, F.col("price"))), F.lit(0)).cast(MONEY),
+            "rental_count": F.count_if(q & good),
+            "new_users": F.count_if(q & (F.col("rental_sequence_number") == 1)),
+            "new_facility_users": F.count_if(q & (F.col("facility_rental_sequence_number") == 1)),
+            "repeat_facility_users": F.count_distinct(
+                F.when(q & (F.col("facility_rental_sequence_number") > 1), F.col("renter_id"))),
+        }
+        if p.no_event:
+            no_event = q & good & ~F.coalesce(F.col("is_event_rate_rental"), F.lit(False))
+            measures["total_gross_revenue_no_event"] = F.coalesce(
+                F.sum(F.when(no_event, F.col("price"))), F.lit(0)).cast(MONEY)
+        names[name] = [f"{name}_{m}" for m in measures]
+        aggs += [expr.alias(f"{name}_{m}") for m, expr in measures.items()]
+        aggs.append(F.count_if(q).alias(f"_rows_{name}"))
+    out = rows.groupBy("parking_spot_id").agg(*aggs)
+    # a preset without qualifying rows for the spot shows NULLs, as a per-preset join would
+    present = {name: F.col(f"_rows_{name}") > 0 for name in presets}
+    cols = ["parking_spot_id"] + [F.when(present[name], F.col(c)).alias(c) for name in presets for c in names[name]]
+    return out.filter(_any(list(present.values()))).select(*cols)
+
+
+def _any(conditions: list[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out | c
+    return out
+
+
 def period_sales_of(run: Run, preset: str) -> DataFrame:
     return period_sales(ledger_facts_of(run), spot_zones(run.raw("spots"), run.raw("cities")),
                         SALES_PERIODS[preset], run.as_of, run.home_tz)

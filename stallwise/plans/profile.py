@@ -43,7 +43,7 @@ def facility_facts(run: Run) -> DataFrame:
         "parking_spot_id", T.utc_to_zone(F.col("first_on_sales_allowed"), run.home_tz).alias("first_on_sales_allowed_home")
     )
     parts = [
-        *[_prefixed(M.period_sales(lf, zones, M.SALES_PERIODS[p], run.as_of, run.home_tz), p) for p in M.SALES_PERIODS],
+        M.period_sales_family(lf, zones, M.SALES_PERIODS, run.as_of, run.home_tz),
         M.week_vs_prior4(lf, zones, run.as_of, run.home_tz),
         _prefixed(M.issue_rate(ledger, flagged, T.week_bounds(run.as_of, -4, 0)), "p4w"),
         _prefixed(M.issue_rate(ledger, flagged, T.week_bounds(run.as_of, -8, -4)), "p48w"),
