@@ -427,6 +427,65 @@ def stall_availability(slots: DataFrame, spots: DataFrame, zones: DataFrame, par
     )
 
 
+def stall_availability_family(slots: DataFrame, spots: DataFrame, zones: DataFrame, parts: dict[str, Daypart],
+                              as_of: dt.datetime, airports: DataFrame) -> DataFrame:
+    """Several ``stall_availability`` presets in one pass.
+
+    Each kept slot is tagged with the presets whose daypart it falls in and
+    replicated once per tag; runs are found in one window over (spot, preset)
+    and the per-preset sums become columns prefixed with the preset name.
+    """
+    spans = [T.week_bounds(as_of, *p.weeks) for p in parts.values()]
+    lo, hi = min(b[0] for b in spans), max(b[1] for b in spans)
+    base_free = _not_cnp() & (F.col("transient_available") > 0)
+    aliases = spots.filter(F.col("actual_spot_id").isNotNull()).select(F.col("parking_spot_id").alias("spot_id"))
+    airport_flags = airports.select(F.col("parking_spot_id").alias("spot_id"), F.lit(True).alias("_airport"))
+    rows = (
+        slots.filter(base_free).filter(T.in_range(F.col("starts"), _widened_utc((lo, hi))))
+        .join(aliases, "spot_id", "left_anti")
+        .join(airport_flags, "spot_id", "left")
+        .join(zones.withColumnRenamed("parking_spot_id", "spot_id"), "spot_id", "inner")
+        .withColumn("_local", T.utc_to_zone(F.col("starts"), F.col("timezone")))
+    )
+    tags = []
+    for name, part in parts.items():
+        reasons = ["", "outside operation hours"] if part.airport else [""]
+        q = (
+            T.in_range(F.col("_local"), T.week_bounds(as_of, *part.weeks))
+            & T.monday_zero_weekday(F.col("_local")).isin(*part.weekdays)
+            & ((F.col("is_unavailable") == F.lit(False)) | F.col("unavailable_reason").isin(*reasons))
+        )
+        if part.hours is not None:
+            q = q & F.hour("_local").between(*part.hours)
+        if part.airport:
+            q = q & F.coalesce(F.col("_airport"), F.lit(False))
+        tags.append(F.when(q, F.lit(name)))
+    tagged = rows.withColumn("_preset", F.explode(F.array(*tags))).filter(F.col("_preset").isNotNull())
+    runs = contiguous_runs(tagged, ["spot_id", "_preset"], "starts", SLOT, "slot_id", "_run", "_first")
+    avail = F.when(~F.col("_first"), F.col("transient_available"))
+    per_run = runs.groupBy("spot_id", "_preset", "_run").agg(
+        (F.count(F.lit(1)) / 2).cast("long").alias("_hours"),
+        int_mean(F.sum(avail), F.count(avail)).alias("_mean"),
+        F.min(avail).cast("long").alias("_min"),
+    )
+    aggs = []
+    for name, part in parts.items():
+        keep = (F.col("_preset") == F.lit(name)) & (F.col("_hours") >= part.min_hours)
+        weight = (F.col("_hours") / part.block_hours).cast("long") if part.block_hours else F.lit(1)
+        aggs += [
+            F.sum(F.when(keep, weight * F.col("_mean"))).cast("long").alias(f"{name}_est_avg_stalls_available"),
+            F.sum(F.when(keep, weight * F.col("_min"))).cast("long").alias(f"{name}_est_min_stalls_available"),
+            F.count_if(keep).alias(f"_kept_{name}"),
+        ]
+    out = per_run.groupBy(F.col("spot_id").alias("parking_spot_id")).agg(*aggs)
+    kept = {name: F.col(f"_kept_{name}") > 0 for name in parts}
+    cols = ["parking_spot_id"] + [
+        F.when(kept[name], F.col(f"{name}_{m}")).alias(f"{name}_{m}")
+        for name in parts for m in ("est_avg_stalls_available", "est_min_stalls_available")
+    ]
+    return out.filter(_any(list(kept.values()))).select(*cols)
+
+
 def airport_spots(opportunities: DataFrame) -> DataFrame:
     """Spots named by an airport opportunity."""
     return (

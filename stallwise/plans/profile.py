@@ -50,7 +50,7 @@ def facility_facts(run: Run) -> DataFrame:
         _prefixed(M.sellout_p1w(slots, zones, run.as_of, run.home_tz), "p1w"),
         _prefixed(M.sellout_p4w(slots, zones, run.as_of), "p4w_inventory"),
         _prefixed(M.sellout_p8w(slots, run.as_of, run.home_tz), "p8w_inventory"),
-        *[_prefixed(M.stall_availability_of(run, d), d) for d in M.DAYPARTS],
+        M.stall_availability_family(slots, spots, zones, M.DAYPARTS, run.as_of, M.airport_spots(run.raw("opportunities"))),
         M.opening_hours_class(spots),
         M.star_ratings(M.consistent_reviews(current), ledger, run.as_of, run.home_tz),
         M.neighbor_revenue(spot_neighbors_of(run), spots, lf, run.as_of, run.home_tz),

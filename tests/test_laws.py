@@ -79,3 +79,22 @@ def test_sales_family_equals_each_preset(spark, scale):
         part = family.select("parking_spot_id", *[F.col(f"{preset}_{c}").alias(c) for c in one.columns
                                                   if c != "parking_spot_id"]).filter(F.col("rental_count").isNotNull())
         assert sorted(map(tuple, part.select(*one.columns).collect())) == sorted(map(tuple, one.collect())), preset
+
+
+@pytest.mark.parametrize("scale", ["odd", ROOT])
+def test_stall_family_equals_each_daypart(spark, scale):
+    from stallwise.plans.common import spot_zones
+    from stallwise.plans.context import Run
+
+    run = Run.of(spark, data_dir(scale))
+    zones = spot_zones(run.raw("spots"), run.raw("cities"))
+    family = facilities.stall_availability_family(
+        run.raw("inventory_slots"), run.raw("spots"), zones, facilities.DAYPARTS, run.as_of,
+        facilities.airport_spots(run.raw("opportunities")))
+    assert family.count() > 0
+    for preset in facilities.DAYPARTS:
+        one = facilities.stall_availability_of(run, preset)
+        part = family.select("parking_spot_id", *[F.col(f"{preset}_{c}").alias(c) for c in one.columns
+                                                  if c != "parking_spot_id"])
+        part = part.filter(F.col("est_avg_stalls_available").isNotNull() | F.col("est_min_stalls_available").isNotNull())
+        assert sorted(map(tuple, part.collect())) == sorted(map(tuple, one.collect())), preset
