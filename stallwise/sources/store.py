@@ -34,9 +34,8 @@ def storage_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running jobs"
         )
     root = tempfile.mkdtemp(prefix="stallwise-store-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:

@@ -107,11 +107,15 @@ SCHEMAS: dict[str, str] = {
 RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of a raw table under a data folder (local path or URI)."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema; extra file columns are ignored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema; extra file columns are ignored.
+
+    ``fmt`` is any Spark file source (``parquet``, ``orc``, ``json``...), so
+    tables kept in different systems can be combined in one job.
+    """
+    return spark.read.format(fmt).schema(SCHEMAS[name]).load(table_path(root, name, fmt))
