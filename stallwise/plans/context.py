@@ -55,11 +55,14 @@ class Run:
     def stored(self, name: str, build: Callable[[], DataFrame],
                partition_by: list[str] | None = None, refresh: bool = False,
                sort_by: list[str] | None = None) -> DataFrame:
-        """The stored table ``name``, built by ``build`` and written on first use."""
+        """The stored table ``name``, built by ``build`` and written on first use.
+
+        The table lives at a fixed location of this run; ``refresh`` rebuilds it
+        and overwrites that location whole.
+        """
         with self._lock:
             if refresh or name not in self._stored:
-                path = new_table_path(self.spark, name)
-                self._stored[name] = write_table(build(), path, partition_by, sort_by)
+                self._stored[name] = write_table(build(), self.location(name), partition_by, sort_by)
             return self._stored[name]
 
     def is_stored(self, name: str) -> bool:

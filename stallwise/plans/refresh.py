@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stallwise.plans import events, facilities, history, ledger, pricing, profile, proximity, renters, reports
 from stallwise.plans.context import Run
-from stallwise.sources.store import new_table_path, write_table
+from stallwise.sources.store import write_table
 
 
 def _counts(tables: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -138,10 +138,14 @@ MODEL_JOBS = [
 
 
 def full_model_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild every model and report in dependency order and store each under its name."""
+    """Rebuild every model and report in dependency order and store each under its name.
+
+    Tables are written to ``<run folder>/<name>``; a rerun overwrites each whole.
+    """
+    base = Run.of(spark, root).location("models")
     stored = []
     for name, job in MODEL_JOBS:
-        stored.append((name, write_table(job(spark, root), new_table_path(spark, f"refresh_{name}"))))
+        stored.append((name, write_table(job(spark, root), f"{base}/{name}")))
     return _counts(stored)
 
 
