@@ -84,10 +84,15 @@ def month_bounds(as_of: dt.datetime, lo: int, hi: int, tz: str = "UTC") -> tuple
 
 
 def ts(value: dt.datetime | dt.date) -> Column:
-    """A zoneless timestamp (or date) literal."""
+    """A zoneless timestamp (or date) literal.
+
+    Built from text, so neither the session time zone nor the Python
+    process's zone can shift it (a Python ``datetime`` literal would be read
+    as local time and converted).
+    """
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    return F.lit(value).cast("date")
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value.isoformat()).cast("date")
 
 
 def in_range(c: Column, bounds: tuple) -> Column:

@@ -55,3 +55,19 @@ def test_period_bounds():
         dt.datetime(2026, 3, 12, 5), dt.datetime(2026, 6, 10, 5))
     assert T.wall_time(AS_OF, T.HOME_TZ) == dt.datetime(2026, 6, 10, 12, 0)
     assert T.month_bounds(AS_OF, -1, 1) == (dt.datetime(2026, 5, 1), dt.datetime(2026, 7, 1))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from conftest import data_dir
+    from stallwise.plans import facilities, reports
+
+    root = data_dir("sf0.01")
+    jobs = (facilities.period_sales_p4w_job, facilities.sellout_p1w_job, reports.utilization_grid_job)
+    utc = [sorted(map(tuple, job(spark, root).collect())) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert spark.range(1).select(T.ts(AS_OF).cast("string").alias("t")).first().t == "2026-06-10 17:00:00"
+        other = [sorted(map(tuple, job(spark, root).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
