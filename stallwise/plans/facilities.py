@@ -237,6 +237,23 @@ def issue_rate(ledger: DataFrame, flagged: DataFrame, bounds: tuple[dt.datetime,
     )
 
 
+def issue_rate_family(ledger: DataFrame, flagged: DataFrame,
+                      windows: dict[str, tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+    """Several ``issue_rate`` windows in one pass over the ledger; columns ``<name>_issue_rate``."""
+    lo, hi = min(b[0] for b in windows.values()), max(b[1] for b in windows.values())
+    rows = ledger.filter(T.in_range(F.col("starts"), (lo, hi))).select("parking_spot_id", "ledger_id", "starts")
+    per_rental = rows.join(flagged, "ledger_id", "left").groupBy("parking_spot_id", "ledger_id").agg(
+        F.max(F.coalesce("_flagged", F.lit(False))).alias("_flagged"),
+        *[F.max(T.in_range(F.col("starts"), b)).alias(f"_in_{name}") for name, b in windows.items()],
+    )
+    aggs = []
+    for name in windows:
+        n = F.count_if(F.col(f"_in_{name}"))
+        aggs.append(F.when(n > 0, F.lit(1000.0) * F.count_if(F.col(f"_in_{name}") & F.col("_flagged")) / n)
+                    .alias(f"{name}_issue_rate"))
+    return per_rental.groupBy("parking_spot_id").agg(*aggs)
+
+
 def issue_rate_p4w_job(spark: SparkSession, root: str) -> DataFrame:
     """Support-issue rate per facility over the past four complete UTC weeks."""
     run = Run.of(spark, root)

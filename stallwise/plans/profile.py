@@ -45,8 +45,8 @@ def facility_facts(run: Run) -> DataFrame:
     parts = [
         M.period_sales_family(lf, zones, M.SALES_PERIODS, run.as_of, run.home_tz),
         M.week_vs_prior4(lf, zones, run.as_of, run.home_tz),
-        _prefixed(M.issue_rate(ledger, flagged, T.week_bounds(run.as_of, -4, 0)), "p4w"),
-        _prefixed(M.issue_rate(ledger, flagged, T.week_bounds(run.as_of, -8, -4)), "p48w"),
+        M.issue_rate_family(ledger, flagged, {"p4w": T.week_bounds(run.as_of, -4, 0),
+                                              "p48w": T.week_bounds(run.as_of, -8, -4)}),
         _prefixed(M.sellout_p1w(slots, zones, run.as_of, run.home_tz), "p1w"),
         _prefixed(M.sellout_p4w(slots, zones, run.as_of), "p4w_inventory"),
         _prefixed(M.sellout_p8w(slots, run.as_of, run.home_tz), "p8w_inventory"),

@@ -98,3 +98,19 @@ def test_stall_family_equals_each_daypart(spark, scale):
                                                   if c != "parking_spot_id"])
         part = part.filter(F.col("est_avg_stalls_available").isNotNull() | F.col("est_min_stalls_available").isNotNull())
         assert sorted(map(tuple, part.collect())) == sorted(map(tuple, one.collect())), preset
+
+
+@pytest.mark.parametrize("scale", ["odd", ROOT])
+def test_issue_rate_family_equals_each_window(spark, scale):
+    from stallwise.functions import time as T
+    from stallwise.plans.context import Run
+
+    run = Run.of(spark, data_dir(scale))
+    led, flagged = ledger.rental_ledger_of(run), facilities.flagged_rentals(ledger.current_rentals_of(run))
+    windows = {"p4w": T.week_bounds(run.as_of, -4, 0), "p48w": T.week_bounds(run.as_of, -8, -4)}
+    family = facilities.issue_rate_family(led, flagged, windows)
+    for name, bounds in windows.items():
+        one = facilities.issue_rate(led, flagged, bounds)
+        part = family.select("parking_spot_id", F.col(f"{name}_issue_rate").alias("issue_rate")).filter(
+            F.col("issue_rate").isNotNull())
+        assert sorted(map(tuple, part.collect())) == sorted(map(tuple, one.collect())), name
