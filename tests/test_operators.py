@@ -114,6 +114,47 @@ def test_latest_with_ties_keeps_all_ties(spark):
     assert sorted((r.k, r.t) for r in latest_with_ties(df, ["k"], "t").collect()) == [(1, 5), (1, 5), (2, 1)]
 
 
+def _pivot_by_rules(cells, sort_col, max_rows, max_cols):
+    """The trimming rules written out directly: global ranks over all cells."""
+    cols = sorted({c for _, c, _ in cells})
+    col_rank = {c: i + 1 for i, c in enumerate(cols)}
+
+    def key(cell):
+        r, c, m = cell
+        k = col_rank[c]
+        return (1 if k == sort_col else 2, -m if k == sort_col else 0, -m, k, r)
+
+    order = sorted(cells, key=key)
+    cell_rank = {(r, c): i + 1 for i, (r, c, _) in enumerate(order)}
+    min_rank = {}
+    for (r, c), n in cell_rank.items():
+        min_rank[r] = min(min_rank.get(r, n), n)
+    row_rank = {r: i + 1 for i, r in enumerate(sorted(min_rank, key=min_rank.get))}
+    first_of_col = {}
+    for (r, c) in cell_rank:
+        if c not in first_of_col or min_rank[r] < min_rank[first_of_col[c]]:
+            first_of_col[c] = r
+    kept = set()
+    for (r, c), n in cell_rank.items():
+        if (col_rank[c] <= max_cols or n == min_rank[r]) and (row_rank[r] <= max_rows or first_of_col[c] == r):
+            kept.add((r, c))
+    return kept
+
+
+def test_ranked_pivot_equals_the_rules_on_a_sparse_grid(spark):
+    import random
+
+    rnd = random.Random(7)
+    cells = [(f"r{i:02d}", f"c{j}", float(rnd.randint(0, 50))) for i in range(30) for j in range(6)
+             if rnd.random() < 0.6]
+    cells = list({(r, c): (r, c, m) for r, c, m in cells}.values())
+    df = spark.createDataFrame(cells, "row STRING, col STRING, m DOUBLE")
+    for sort_col, max_rows, max_cols in ((1, 5, 2), (3, 8, 4), (2, 40, 10)):
+        out = ranked_pivot(df, ["row"], "col", "m", sort_col=sort_col, max_rows=max_rows, max_cols=max_cols)
+        got = {(r.row, r.col) for r in out.collect()}
+        assert got == _pivot_by_rules(cells, sort_col, max_rows, max_cols), (sort_col, max_rows, max_cols)
+
+
 def test_ranked_pivot_trims_rows_and_columns(spark):
     cells = spark.createDataFrame(
         [(f"r{i}", f"c{j}", float(i * 10 + j)) for i in range(8) for j in range(4)], "row STRING, col STRING, m DOUBLE"
