@@ -40,7 +40,7 @@ class Run:
     def of(cls, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
            home_tz: str = HOME_TZ) -> "Run":
         """The run of this application for ``root`` and ``as_of``, made on first use."""
-        key = (spark.sparkContext.applicationId, root.rstrip("/"), as_of, home_tz)
+        key = (spark.conf.get("spark.app.id", None) or id(spark), root.rstrip("/"), as_of, home_tz)
         with _LOCK:
             run = _RUNS.get(key)
             if run is None:

@@ -24,8 +24,9 @@ def storage_root(spark: SparkSession) -> str:
     calls agree.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
