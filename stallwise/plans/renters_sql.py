@@ -162,3 +162,24 @@ FROM l LEFT JOIN cards ON cards.rental_id = l.original_rental_id AND cards.k = 1
 LEFT JOIN spots s ON s.parking_spot_id = l.parking_spot_id LEFT JOIN cities c ON c.city_id = s.city_id
 WHERE l.k = 1
 """
+
+
+def _renter_facts() -> str:
+    parts = [
+        ("latest", RENTER_LATEST_RENTAL_SQL), ("nxt", RENTER_NEXT_RENTAL_SQL),
+        ("hood", RENTER_CORE_NEIGHBORHOOD_SQL), ("last_ended", RENTER_LAST_ENDED_SQL),
+        ("payment", RENTER_CORE_PAYMENT_SQL), ("segment", RENTER_CORE_SEGMENT_SQL),
+        ("credit", RENTER_CREDIT_BALANCE_SQL), ("pretax", RENTER_PRETAX_SQL), ("referrals", RENTER_REFERRALS_SQL),
+        ("bulk", RENTER_BULK_BOOKINGS_SQL), ("cards", RENTER_CARD_COUNT_SQL),
+    ]
+    ctes = ",\n".join(f"{name} AS ({sql.strip()})" for name, sql in parts)
+    joins = "\n".join(f"LEFT JOIN {name} USING (renter_id)" for name, _ in parts)
+    return f"""
+WITH {ctes}
+SELECT * REPLACE (coalesce(has_bulk_purchase, false) AS has_bulk_purchase, coalesce(card_count, 0) AS card_count)
+FROM (SELECT renter_id, created AS renter_created, profile_type FROM renters) r
+{joins}
+"""
+
+
+RENTER_FACTS_SQL = _renter_facts()
