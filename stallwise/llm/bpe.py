@@ -19,13 +19,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType
 
-from stallwise.llm.staging import by_batch, corpus_table, slices
+from stallwise.llm.staging import by_batch, corpus_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: White space as the vocabulary's split rule knows it.
 SPACE = r"\t-\r \x85   -     　"
 #: Words remembered by one task; the memory is emptied when full.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 _NONE = np.int64(1 << 40)
 
 
@@ -141,26 +141,23 @@ def encode_documents(docs: DataFrame, bpe: WordBpe, text_col: str = "text", ids_
     rest = [c for c in docs.columns if c not in (text_col, ids_col)]
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = batch.column(batch.schema.get_field_index(text_col))
-        ids = [b for i, j in slices(texts, 8 << 20) for b in bpe.encode_bytes(texts[i:j].to_pylist())]
+        ids = bpe.encode_bytes(batch.column(len(rest)).to_pylist())
         ends = np.cumsum([0, *map(len, ids)]) // 4
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-        columns = [batch.column(batch.schema.get_field_index(c)) for c in rest]
-        return pa.RecordBatch.from_arrays([*columns, lists], names=[*rest, ids_col])
+        return pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*rest, ids_col])
 
     schema = docs.select(*[f"`{c}`" for c in rest]).schema.add(ids_col, ArrayType(IntegerType()))
-    return docs.select(*[f"`{c}`" for c in rest], f"`{text_col}`").mapInArrow(by_batch(encode), schema)
+    return docs.select(*[f"`{c}`" for c in rest], f"`{text_col}`").mapInArrow(by_batch(encode, len(rest)), schema)
 
 
 def token_digests(docs: DataFrame, bpe: WordBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text decoded from them."""
     def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, counts, ids_sha, text_sha = batch.column(1), [], [], []
-        for i, j in slices(texts, 8 << 20):
-            for ids in bpe.encode_bytes(texts[i:j].to_pylist()):
-                counts.append(len(ids) // 4)
-                ids_sha.append(hashlib.sha256(ids).hexdigest())
-                text_sha.append(hashlib.sha256(bpe.decode(np.frombuffer(ids, "<u4").tolist()).encode()).hexdigest())
+        counts, ids_sha, text_sha = [], [], []
+        for ids in bpe.encode_bytes(batch.column(1).to_pylist()):
+            counts.append(len(ids) // 4)
+            ids_sha.append(hashlib.sha256(ids).hexdigest())
+            text_sha.append(hashlib.sha256(bpe.decode(np.frombuffer(ids, "<u4").tolist()).encode()).hexdigest())
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha), pa.array(text_sha)],
                                           names=[id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwise.llm.staging import by_batch, corpus_table, slices
+from stallwise.llm.staging import by_batch, corpus_table
 
 #: Bounds of the labelled sample that a language's model is fitted on.
 SAMPLE_DOCS = 64
@@ -177,17 +177,14 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 10 MB a language
     rest = [c for c in docs.columns if c not in (lang_col, score_col)]
+    text_at = rest.index(text_col)
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, found, scores = batch.column(batch.schema.get_field_index(text_col)), [], []
-        for i, j in slices(texts, 4 << 20):
-            a, b = shared.value.predict(texts[i:j].to_pylist())
-            found += a
-            scores += b
+        found, scores = shared.value.predict(batch.column(text_at).to_pylist())
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=[*rest, lang_col, score_col])
 
     slim = docs.select(*[f"`{c}`" for c in rest])
-    return slim.mapInArrow(by_batch(label), StructType(slim.schema.fields[:]).add(lang_col, "string").add(score_col, "double"))
+    return slim.mapInArrow(by_batch(label, text_at), StructType(slim.schema.fields[:]).add(lang_col, "string").add(score_col, "double"))
 
 
 def held_out(id_col: str = "doc_id"):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm.components import connected_components
-from stallwise.llm.staging import by_batch, corpus_table, slices, staged
+from stallwise.llm.staging import by_batch, corpus_table, staged
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
 EQUAL_GROUPS = 3
@@ -63,8 +63,8 @@ def fingerprints_of(texts: list[str | None], words_per_shingle: int = SHINGLE_WO
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``id, fp`` of every row, the fingerprint as signed integer."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        fps = [fingerprints_of(batch.column(1)[i:j].to_pylist(), words_per_shingle) for i, j in slices(batch.column(1), 4 << 20)]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(fps).view(np.int64))], names=["id", "fp"])
+        fps = fingerprints_of(batch.column(1).to_pylist(), words_per_shingle)
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], names=["id", "fp"])
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return slim.mapInArrow(by_batch(run), slim.select("id").schema.add("fp", "long"))

@@ -6,13 +6,15 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.sources.store import storage_root
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Text that a Python worker handles at a time.
+BATCH_BYTES = 1 << 20
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,23 +38,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def by_batch(make: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``make`` applied to each non-empty Arrow batch of a partition."""
+def by_batch(make: Callable[[pa.RecordBatch], pa.RecordBatch], text_at: int = 1,
+             limit: int = BATCH_BYTES) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``make`` applied to a partition in small batches, so that memory does not grow with Arrow's.
+
+    A batch holds about ``limit`` bytes of its text column, number ``text_at``; a longer text gets one alone.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield make(batch)
+            begin = held = 0
+            for i, size in enumerate(pc.binary_length(batch.column(text_at)).to_pylist()):
+                if held and held + (size or 0) > limit:
+                    yield make(batch.slice(begin, i - begin))
+                    begin, held = i, 0
+                held += size or 0
+            if begin < batch.num_rows:
+                yield make(batch.slice(begin))
     return run
-
-
-def slices(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
-    """Row ranges of ``texts`` holding about ``limit`` bytes each; a longer text gets a range alone."""
-    sizes = pa.compute.binary_length(texts).to_pylist()
-    begin = held = 0
-    for i, size in enumerate(sizes):
-        if held and held + (size or 0) > limit:
-            yield begin, i
-            begin, held = i, 0
-        held += size or 0
-    if begin < len(sizes):
-        yield begin, len(sizes)
