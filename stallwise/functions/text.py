@@ -12,7 +12,7 @@ AUDIT_DOC_SCHEMA = "ARRAY<STRUCT<fields: STRUCT<status: STRING, integration_slug
 def exact_long(text: Column) -> Column:
     """The id written in ``text`` after trimming white space, when it is exactly
     the decimal digits of a long (``'12345.0'``, ``'TBD'`` or ``'012'`` give NULL)."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     n = F.expr("try_cast(NULL AS BIGINT)")
     parsed = F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint")).otherwise(n)
     return F.when(parsed.cast("string") == t, parsed).otherwise(n)

@@ -35,6 +35,13 @@ def linked_opportunities(opportunities: DataFrame, undeleted_only: bool = True)
     return opp.filter(F.col("linked_spot_id").isNotNull())
 
 
+def known_spots_only(opportunities: DataFrame, spots: DataFrame) -> DataFrame:
+    """``opportunities`` with NULL for each reference that names no existing spot."""
+    ids = spots.select(F.col("parking_spot_id").alias("_spot"))
+    joined = opportunities.join(ids, exact_long(F.col("spot_ref")) == F.col("_spot"), "left")
+    return joined.withColumn("spot_ref", F.when(F.col("_spot").isNotNull(), F.col("spot_ref"))).drop("_spot")
+
+
 def spot_link() -> Column:
     """An opportunity's spot id: its exact reference when undeleted, else NULL."""
     return F.when(F.col("is_deleted") == F.lit(False), exact_long(F.col("spot_ref")))

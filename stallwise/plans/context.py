@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.time import DEFAULT_AS_OF, HOME_TZ
-from stallwise.sources.store import new_table_path, write_table
+from stallwise.sources.store import table_location, write_table
 from stallwise.sources.tables import read_table
 
 _RUNS: dict[tuple, "Run"] = {}
@@ -33,7 +33,6 @@ class Run:
         self.home_tz = home_tz
         self._raw: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
-        self._locations: dict[str, str] = {}
         self._lock = threading.RLock()
 
     @classmethod
@@ -54,23 +53,29 @@ class Run:
 
     def stored(self, name: str, build: Callable[[], DataFrame],
                partition_by: list[str] | None = None, refresh: bool = False,
-               sort_by: list[str] | None = None) -> DataFrame:
+               spread_by: list[str] | None = None) -> DataFrame:
         """The stored table ``name``, built by ``build`` and written on first use.
 
-        The table lives at a fixed location of this run; ``refresh`` rebuilds it
-        and overwrites that location whole.
+        The table lives at one place for its data folder and run time, so a later
+        session replaces it there; ``refresh`` rebuilds it at once.
         """
         with self._lock:
             if refresh or name not in self._stored:
-                self._stored[name] = write_table(build(), self.location(name), partition_by, sort_by)
+                self._stored[name] = write_table(build(), self._place(name), partition_by, spread_by)
             return self._stored[name]
 
     def is_stored(self, name: str) -> bool:
         return name in self._stored
 
-    def location(self, name: str) -> str:
-        """A storage location owned by this run, the same on every call."""
+    def forget(self) -> None:
+        """Read raw tables anew and rebuild each stored table when it is next asked for."""
         with self._lock:
-            if name not in self._locations:
-                self._locations[name] = new_table_path(self.spark, name)
-            return self._locations[name]
+            self._raw.clear()
+            self._stored.clear()
+
+    def _place(self, name: str) -> str:
+        return table_location(self.spark, name, self.root.rstrip("/"), self.as_of, self.home_tz)
+
+    def location(self, name: str) -> str:
+        """Where a job keeps its progress over this data folder, whatever the run time."""
+        return table_location(self.spark, name, self.root.rstrip("/"))

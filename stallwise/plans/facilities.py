@@ -37,8 +37,8 @@ def _widened_utc(bounds: tuple[dt.datetime, dt.datetime]) -> tuple[dt.datetime,
 def _created_prefilter(bounds: tuple[dt.datetime, dt.datetime]) -> Column:
     lo, hi = _widened_utc(bounds)
     return (
-        (F.col("created_month") >= T.ts(lo.date().replace(day=1)))
-        & (F.col("created_month") <= T.ts(hi.date().replace(day=1)))
+        (F.col("created_date") >= T.ts(lo.date()))
+        & (F.col("created_date") <= T.ts(hi.date()))
         & T.in_range(F.col("created"), (lo, hi))
     )
 

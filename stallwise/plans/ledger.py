@@ -242,22 +242,15 @@ def rental_ledger(current: DataFrame, spots: DataFrame, cities: DataFrame, fx_da
         .cast("decimal(18,2)").alias("price"),
         "rule_type_title", "event_id", "search_id", "rental_segment", "device_segment", "is_bulk_purchase",
         F.col("_day").alias("created_date"),
-        F.trunc("_day", "month").alias("created_month"),
     )
 
 
 def rental_ledger_of(run: Run) -> DataFrame:
-    """The stored ledger, partitioned by the month of its UTC creation date.
-
-    Date-range filters on ``created`` prune whole months; inside a month the
-    files are written in date order, so parquet statistics on
-    ``created_date`` skip row groups too.  Monthly folders keep file counts
-    moderate at every scale, where daily folders would multiply small files.
-    """
+    """The stored ledger, partitioned by its UTC creation date; a busy day is written by several tasks."""
     def build():
         return rental_ledger(current_rentals_of(run), run.raw("spots"), run.raw("cities"),
                              fx_daily_rates_of(run))
-    return run.stored("rental_ledger", build, partition_by=["created_month"], sort_by=["created_date"])
+    return run.stored("rental_ledger", build, partition_by=["created_date"], spread_by=["ledger_id"])
 
 
 def rental_ledger_job(spark: SparkSession, root: str) -> DataFrame:
@@ -341,12 +334,11 @@ def ledger_with_facts(ledger: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def ledger_facts_of(run: Run) -> DataFrame:
-    """Stored ledger-with-facts, partitioned like the ledger; read by the facility metrics."""
+    """Stored ledger-with-facts in order of creation date; period filters of the facility metrics skip its files."""
     return run.stored(
         "ledger_facts",
         lambda: ledger_with_facts(rental_ledger_of(run), rental_facts_of(run)),
-        partition_by=["created_month"],
-        sort_by=["created_date"],
+        spread_by=["created_date", "ledger_id"],
     )
 
 

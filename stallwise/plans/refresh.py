@@ -24,17 +24,21 @@ def _counts(tables: list[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def ledger_refresh(run: Run) -> DataFrame:
-    """Rebuild exchange rates, fee summary, ledger and rental facts in that order, storing each."""
+    """Rebuild exchange rates, fee summary, ledger and rental facts from the raw tables, storing each.
+
+    Every other stored table of the run is rebuilt when it is next read.
+    """
+    run.forget()
     builds = [
         ("fx_daily_rates", lambda: ledger.fx_daily_rates(run.raw("fx_quotes"), run.as_of), None),
         ("rental_fee_summary", lambda: ledger.rental_fee_summary(ledger.current_rentals_of(run)), None),
         ("rental_ledger", lambda: ledger.rental_ledger(ledger.current_rentals_of(run), run.raw("spots"),
                                                        run.raw("cities"), ledger.fx_daily_rates_of(run)),
-         ["created_month"]),
+         ["created_date"]),
         ("rental_facts", lambda: ledger.rental_facts(ledger.current_rentals_of(run)), None),
     ]
     stored = [
-        (name, run.stored(name, build, partition_by, refresh=True, sort_by=["created_date"] if partition_by else None))
+        (name, run.stored(name, build, partition_by, refresh=True, spread_by=["ledger_id"] if partition_by else None))
         for name, build, partition_by in builds
     ]
     visible = {"rental_ledger": ledger.LEDGER_COLUMNS, "rental_facts": ledger.FACT_COLUMNS}
@@ -140,9 +144,11 @@ MODEL_JOBS = [
 def full_model_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every model and report in dependency order and store each under its name.
 
-    Tables are written to ``<run folder>/<name>``; a rerun overwrites each whole.
+    Tables are written to ``<run folder>/<name>``; a rerun replaces each whole.
     """
-    base = Run.of(spark, root).location("models")
+    run = Run.of(spark, root)
+    run.forget()
+    base = run.location("models")
     stored = []
     for name, job in MODEL_JOBS:
         stored.append((name, write_table(job(spark, root), f"{base}/{name}")))

@@ -43,12 +43,10 @@ def _weekday() -> Column:
 
 
 def daily_search_demand(experiment: DataFrame, as_of: dt.datetime, home_tz: str, ids=None) -> DataFrame:
-    """Searches per facility and requested start day; each facility's newest 500 days."""
-    daily = recent_searches(experiment, as_of, home_tz, ids).groupBy(
+    """Searches per facility and requested start day."""
+    return recent_searches(experiment, as_of, home_tz, ids).groupBy(
         "facility_id", F.to_date("requested_time_starts").alias("search_date")
     ).agg(F.sum("search_count").alias("search_count"))
-    newest = Window.partitionBy("facility_id").orderBy(F.col("search_date").desc())
-    return daily.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") <= REPORT_ROWS).drop("_n")
 
 
 def experiment_split(experiment: DataFrame, as_of: dt.datetime, home_tz: str, ids=None) -> DataFrame:
@@ -59,16 +57,17 @@ def experiment_split(experiment: DataFrame, as_of: dt.datetime, home_tz: str, id
 
 
 def experiment_facilities(experiment: DataFrame, spots: DataFrame, as_of: dt.datetime, home_tz: str,
-                          ids=None) -> DataFrame:
-    """The first 500 facilities by title with weekday searches, with their pricing group."""
+                          ids=None, max_rows: int | None = None) -> DataFrame:
+    """Facilities with weekday searches and their pricing group, by title; the first ``max_rows`` if given."""
     rows = recent_searches(experiment, as_of, home_tz, ids).filter(_weekday()).select("facility_id").distinct()
     labelled = rows.join(
         spots.select(F.col("parking_spot_id").alias("facility_id"), "title",
                      F.col("experiment_rule_group_id").cast("string").alias("algorithm")), "facility_id"
     )
-    return labelled.select("title", "facility_id", "algorithm").distinct().orderBy(
+    ordered = labelled.select("title", "facility_id", "algorithm").distinct().orderBy(
         F.col("title").asc_nulls_last(), "facility_id"
-    ).limit(REPORT_ROWS)
+    )
+    return ordered.limit(max_rows) if max_rows else ordered
 
 
 def search_hours(experiment: DataFrame, as_of: dt.datetime, home_tz: str, weekend: bool, ids=None) -> DataFrame:
@@ -80,7 +79,7 @@ def search_hours(experiment: DataFrame, as_of: dt.datetime, home_tz: str, weeken
 
 
 def portfolio_searches(experiment: DataFrame, spots: DataFrame, as_of: dt.datetime, home_tz: str,
-                       ids=None) -> DataFrame:
+                       ids=None, max_rows: int | None = None, max_cols: int | None = None) -> DataFrame:
     """Pivot of searches: rows (title, facility, pricing group), columns experiment arm (descending)."""
     cells = recent_searches(experiment, as_of, home_tz, ids).join(
         spots.select(F.col("parking_spot_id").alias("facility_id"), "title",
@@ -89,7 +88,7 @@ def portfolio_searches(experiment: DataFrame, spots: DataFrame, as_of: dt.dateti
         F.coalesce(F.sum("search_count"), F.lit(0)).alias("search_count")
     )
     return ranked_pivot(cells, ["title", "facility_id", "algorithm"], "experiment_or_control", "search_count",
-                        sort_col=1, col_descending=True, max_rows=REPORT_ROWS, max_cols=REPORT_COLS)
+                        sort_col=1, col_descending=True, max_rows=max_rows, max_cols=max_cols)
 
 
 def _experiment(spark, root):
@@ -130,7 +129,7 @@ def weekend_search_hours_job(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_searches_job(spark: SparkSession, root: str) -> DataFrame:
     """Searches pivoted by facility against experiment arm."""
     run, exp = _experiment(spark, root)
-    return portfolio_searches(exp, run.raw("spots"), run.as_of, run.home_tz)
+    return portfolio_searches(exp, run.raw("spots"), run.as_of, run.home_tz, max_rows=REPORT_ROWS, max_cols=REPORT_COLS)
 
 
 # ---------------------------------------------------------------- remit reports
@@ -193,7 +192,7 @@ def portfolio_weekly_totals(remit: DataFrame, facts: DataFrame, as_of: dt.dateti
     return weekly_lines(remit, facts, as_of, home_tz, ids).groupBy("effective_week").agg(
         F.sum("net_remit").alias("net_remit"),
         F.count_distinct(F.when(_good_purchase(facts), F.col("reservation_id"))).alias("reservation_count"),
-    ).orderBy(F.col("effective_week").desc()).limit(REPORT_COLS)
+    ).orderBy(F.col("effective_week").desc())
 
 
 def facility_mtd(remit: DataFrame, spots: DataFrame, as_of: dt.datetime, home_tz: str, ids=None) -> DataFrame:
@@ -215,7 +214,7 @@ def portfolio_mtd_totals(mtd: DataFrame) -> DataFrame:
     """Month-to-date totals across facilities, 'Yes' before 'No' within a month."""
     return mtd.groupBy("effective_month", "before_mtd").agg(F.sum("net_remit").alias("net_remit")).orderBy(
         "effective_month", F.col("before_mtd").desc()
-    ).limit(REPORT_COLS)
+    )
 
 
 def facility_labels(spots: DataFrame, opportunities: DataFrame) -> DataFrame:
@@ -241,24 +240,17 @@ def facility_labels(spots: DataFrame, opportunities: DataFrame) -> DataFrame:
     )
 
 
-LABEL_KEYS = ["facility_id", "opportunity_id", "title", "location_lat", "location_lon", "street_address_pw",
-              "city_address_pw", "location_lat_pw", "location_lon_pw"]
-
-
 def portfolio_mtd(mtd: DataFrame, labels: DataFrame) -> DataFrame:
     """Month-to-date net remit pivoted: facility labels against (month, before-today), sorted on column 3."""
-    cells = mtd.drop("title").join(labels, "facility_id", "left").withColumn(
+    cells = mtd.drop("title").withColumn(
         "month_split", F.concat_ws("|", "effective_month", F.when(F.col("before_mtd") == "Yes", "1-Yes").otherwise("2-No"))
     )
-    return ranked_pivot(cells, LABEL_KEYS, "month_split", "net_remit", sort_col=3,
-                        max_rows=REPORT_ROWS, max_cols=REPORT_COLS)
+    return ranked_pivot(cells, ["facility_id"], "month_split", "net_remit", sort_col=3).join(labels, "facility_id", "left")
 
 
 def portfolio_weekly(weekly: DataFrame, labels: DataFrame) -> DataFrame:
-    """Weekly net remit pivoted: facility labels against week, sorted on remit in column 4."""
-    cells = weekly.join(labels, "facility_id", "left")
-    return ranked_pivot(cells, LABEL_KEYS, "effective_week", "net_remit", sort_col=4,
-                        max_rows=REPORT_ROWS, max_cols=REPORT_COLS)
+    """Weekly net remit and reservations pivoted: facility labels against week, sorted on remit in column 4."""
+    return ranked_pivot(weekly, ["facility_id"], "effective_week", "net_remit", sort_col=4).join(labels, "facility_id", "left")
 
 
 def facility_weekly_remit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -333,8 +325,9 @@ def utilization_grid_job(spark: SparkSession, root: str) -> DataFrame:
 def supply_alerts(current: DataFrame, ledger: DataFrame, facts: DataFrame, spots: DataFrame,
                   opportunities: DataFrame, as_of: dt.datetime, home_tz: str,
                   titles: Sequence[str] | None = None, companies: Sequence[str] | None = None,
-                  markets: Sequence[str] | None = None, tags: Sequence[str] | None = None) -> DataFrame:
-    """The newest 500 distinct flagged support cases of the past three home weeks and this one."""
+                  markets: Sequence[str] | None = None, tags: Sequence[str] | None = None,
+                  max_rows: int | None = None) -> DataFrame:
+    """Distinct flagged support cases of the past three home weeks and this one, newest first; ``max_rows`` if given."""
     wall = T.week_bounds(as_of, -3, 1, tz=home_tz)
     bounds = (T.utc_of_wall(wall[0], home_tz), T.utc_of_wall(wall[1], home_tz))
     cases = current.select(F.col("rental_id").alias("ledger_id"), F.explode("support_cases").alias("c")).select(
@@ -368,11 +361,12 @@ def supply_alerts(current: DataFrame, ledger: DataFrame, facts: DataFrame, spots
         text("starts").alias("starts_time"), text("ends").alias("ends_time"), "title", "parking_spot_id",
         rollup.alias("segment_rollup"), "company_name", "full_tag",
     ).distinct()
-    return out.orderBy(F.col("case_time").desc(), "rental_id", "opportunity_id", "full_tag").limit(REPORT_ROWS)
+    newest = out.orderBy(F.col("case_time").desc(), "rental_id", "opportunity_id", "full_tag")
+    return newest.limit(max_rows) if max_rows else newest
 
 
 def supply_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Newest flagged support cases with rental, facility and tag details."""
     run = Run.of(spark, root)
     return supply_alerts(current_rentals_of(run), rental_ledger_of(run), rental_facts_of(run), run.raw("spots"),
-                         run.raw("opportunities"), run.as_of, run.home_tz)
+                         run.raw("opportunities"), run.as_of, run.home_tz, max_rows=REPORT_ROWS)

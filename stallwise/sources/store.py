@@ -8,10 +8,12 @@ private folder of its own, as tests do.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,28 +41,43 @@ def storage_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
-def new_table_path(spark: SparkSession, name: str) -> str:
-    """A fresh location for one stored table of this run."""
-    return f"{storage_root(spark)}/stallwise/{name}-{uuid.uuid4().hex[:12]}"
+def table_location(spark: SparkSession, name: str, *scope: object) -> str:
+    """Where the table ``name`` built from ``scope`` (data folder, run time...) lives: the same in every session."""
+    key = hashlib.sha256("\n".join(map(str, scope)).encode()).hexdigest()[:16]
+    return f"{storage_root(spark)}/stallwise/{key}/{name}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` whole to ``path`` (replacing what is there) and read it back.
+def latest_version(spark: SparkSession, location: str) -> int:
+    """Number of the newest committed version of a stored table, 0 if there is none."""
+    try:
+        markers = spark.read.schema("value STRING").text(f"{location}/_commits")
+    except AnalysisException:
+        return 0
+    return markers.agg(F.max(F.col("value").cast("int"))).first()[0] or 0
 
-    Overwrite semantics make a rerun after a stop replace the table rather than
-    append to it; the returned DataFrame reads the stored files, so its lineage
-    starts at the stored table.
+
+def version_path(location: str, version: int) -> str:
+    return f"{location}/v={version:08d}"
+
+
+def write_table(df: DataFrame, location: str, partition_by: list[str] | None = None,
+                spread_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` whole as the next version of the table at ``location``, commit it, and read it back.
+
+    Readers take the newest committed version, so a stop during the write
+    leaves the table as it was, and a rerun replaces what the stop left.
+    Rows are range-partitioned and sorted on ``partition_by``, which also names folders, then
+    ``spread_by``: few files per folder, a large folder shared by several tasks, and
+    narrow value ranges in each file, so that readers skip files.
     """
-    if partition_by:
-        # Range-partitioning on the partition columns gives each task a
-        # contiguous slice of them: few files per folder, and balanced tasks
-        # even when one folder is much larger than the rest.
-        df = df.repartitionByRange(*partition_by)
-    if sort_by:
-        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    version = latest_version(spark, location) + 1
+    order = [*(partition_by or []), *(spread_by or [])]
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(version_path(location, version))
+    spark.createDataFrame([(str(version),)], "value STRING").coalesce(1).write.mode("append").text(f"{location}/_commits")
+    return spark.read.schema(df.schema).parquet(version_path(location, version))

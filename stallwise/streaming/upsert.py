@@ -11,33 +11,19 @@ replaces a newer one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.sources.store import latest_version, version_path, write_table
 from stallwise.sources.tables import SCHEMAS
 
 
-def _commits(root: str) -> str:
-    return f"{root}/_commits"
-
-
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Number of the newest committed version, 0 for an empty table."""
-    try:
-        markers = spark.read.text(_commits(root))
-    except AnalysisException:
-        return 0
-    row = markers.agg(F.max(F.col("value").cast("int")).alias("v")).first()
-    return int(row["v"]) if row and row["v"] is not None else 0
-
-
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The stored current-rentals table (all rental columns)."""
     version = latest_version(spark, root)
     if version == 0:
         return spark.createDataFrame([], SCHEMAS["rentals"])
-    return spark.read.schema(SCHEMAS["rentals"]).parquet(f"{root}/v={version:08d}")
+    return spark.read.schema(SCHEMAS["rentals"]).parquet(version_path(root, version))
 
 
 def latest_per_rental(rows: DataFrame) -> DataFrame:
@@ -58,7 +44,5 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
     if newer.limit(1).count() == 0:
         return version
     merged = current.join(newer.select("rental_id"), "rental_id", "left_anti").unionByName(newer)
-    target = version + 1
-    merged.write.mode("overwrite").parquet(f"{root}/v={target:08d}")
-    spark.createDataFrame([(str(target),)], "value STRING").coalesce(1).write.mode("append").text(_commits(root))
-    return target
+    write_table(merged, root)
+    return version + 1

@@ -1,11 +1,13 @@
 """Laws the results must keep: symmetry, non-overlap, one row per key, non-empty results."""
 
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from stallwise.plans import facilities, history, ledger, profile, proximity, refresh, renters
+from stallwise.plans import facilities, history, ledger, profile, proximity, refresh, renters, reports
 
 ROOT = "sf0.01"
 
@@ -114,3 +116,57 @@ def test_issue_rate_family_equals_each_window(spark, scale):
         part = family.select("parking_spot_id", F.col(f"{name}_issue_rate").alias("issue_rate")).filter(
             F.col("issue_rate").isNotNull())
         assert sorted(map(tuple, part.collect())) == sorted(map(tuple, one.collect())), name
+
+
+@pytest.mark.parametrize("scale", ["odd", ROOT])
+def test_pivots_hold_all_remit_and_reservations(spark, scale):
+    root = data_dir(scale)
+    total = lambda df, *c: tuple(round(x, 6) for x in df.agg(*[F.sum(x) for x in c]).first())
+    weekly, pivot = reports.facility_weekly_remit_job(spark, root), reports.portfolio_weekly_job(spark, root)
+    assert total(weekly, "net_remit", "reservation_count") == total(pivot, "net_remit", "reservation_count")
+    assert weekly.count() == pivot.count()
+    assert total(reports.facility_mtd_job(spark, root), "net_remit") == total(reports.portfolio_mtd_job(spark, root), "net_remit")
+
+
+def test_references_to_missing_spots_are_no_spots(spark):
+    from stallwise.plans.common import known_spots_only, spot_link
+
+    refs = spark.createDataFrame([("a", " 5\t", False), ("b", "6", False), ("c", "TBD", False), ("d", "5", True)],
+                                 "opportunity_id STRING, spot_ref STRING, is_deleted BOOLEAN")
+    spots = spark.createDataFrame([(5,)], "parking_spot_id LONG")
+    linked = known_spots_only(refs, spots).select("opportunity_id", spot_link().alias("s")).collect()
+    assert {r.opportunity_id: r.s for r in linked} == {"a": 5, "b": None, "c": None, "d": None}
+
+
+def test_stored_tables_are_found_again_and_survive_a_stopped_write(spark):
+    from stallwise.sources.store import latest_version, table_location, version_path, write_table
+
+    place = table_location(spark, "numbers", "some folder", 1)
+    assert place == table_location(spark, "numbers", "some folder", 1) != table_location(spark, "numbers", "some folder", 2)
+    write_table(spark.range(5), place)
+    spark.range(99).write.parquet(version_path(place, 2))  # a write that stopped before its commit
+    assert latest_version(spark, place) == 1
+    days = spark.range(200_000).selectExpr("id", "if(id % 1000 = 0, date'2026-01-02', date'2026-01-01') as day")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # Spark would put this little data in one task
+    spark.conf.set(joined, "false")
+    again = write_table(days, place, ["day"], ["id"])
+    spark.conf.unset(joined)
+    assert again.count() == 200_000 and latest_version(spark, place) == 2
+    assert len(again.filter("day = '2026-01-01'").select(F.input_file_name()).distinct().collect()) > 1  # one large day, several files
+
+
+def test_refresh_reads_new_exports(spark):
+    import shutil
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="exports-")
+    for name in ("rentals", "spots", "cities", "fx_quotes"):
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", f"{root}/{name}.parquet")
+    before = {r.table_name: r.row_count for r in refresh.ledger_refresh_job(spark, root).collect()}
+    rentals = spark.read.parquet(f"{data_dir('sf0.001')}/rentals.parquet")
+    more = rentals.unionByName(rentals.filter("subscription_id is null").limit(1).withColumn("rental_id", F.lit(-1).cast("long")))
+    more.write.parquet(f"{root}/new")
+    os.replace(f"{root}/rentals.parquet", f"{root}/old")
+    os.replace(f"{root}/new", f"{root}/rentals.parquet")
+    after = {r.table_name: r.row_count for r in refresh.ledger_refresh_job(spark, root).collect()}
+    assert after["rental_facts"] == before["rental_facts"] + 1 and after["rental_ledger"] > before["rental_ledger"]

@@ -165,14 +165,23 @@ def test_ranked_pivot_trims_rows_and_columns(spark):
     assert out.filter((F.col("col_rank") > 2) & ~F.col("is_highest_ranked_cell")).count() == 0
 
 
+def test_ranked_pivot_keeps_every_cell_of_rows_without_labels(spark):
+    cells = spark.createDataFrame([(i, None if i % 2 else "x", c, float(i), i) for i in range(700) for c in ("a", "b")],
+                                  "id LONG, label STRING, col STRING, m DOUBLE, n LONG")
+    out = ranked_pivot(cells, ["id", "label"], "col", "m")
+    assert out.select(*cells.columns).exceptAll(cells).count() == 0 and out.count() == cells.count()
+    assert {r.row_rank for r in out.collect()} == set(range(1, 701))
+
+
 def test_exact_long_and_audit_fields(spark):
     df = spark.createDataFrame([
         (" 12345 ", '[{"fields": {"status": "on_sales_allowed", "integration_slugs": "GateLink"}}]'),
         ("12345.0", '[{"fields": {"status": "off_sale"'),  # made up for the test: a truncated document
+        ("\t77\n", None),
         ("TBD", '{"fields": {"status": "on_sales_allowed"}}'),
         ("007", None),
         (None, "[]"),
     ], "ref STRING, doc STRING")
     rows = df.select(exact_long(F.col("ref")).alias("id"), audit_fields(F.col("doc"))["status"].alias("s")).collect()
-    assert [r.id for r in rows] == [12345, None, None, None, None]
-    assert [r.s for r in rows] == ["on_sales_allowed", None, None, None, None]
+    assert [r.id for r in rows] == [12345, None, 77, None, None, None]
+    assert [r.s for r in rows] == ["on_sales_allowed", None, None, None, None, None]

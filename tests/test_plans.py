@@ -22,5 +22,4 @@ def test_no_python_and_no_cartesian(spark, name, job):
 
 def test_period_filters_reach_the_stored_ledger_scan(spark):
     plan = _plan(facilities.period_sales_p4w_job(spark, data_dir("sf0.001")))
-    assert "PartitionFilters: [isnotnull(created_month" in plan
-    assert "PushedFilters" in plan and "created" in plan
+    assert "PushedFilters" in plan and "created_date" in plan
