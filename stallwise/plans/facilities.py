@@ -73,9 +73,34 @@ def sales_bounds(period: SalesPeriod, as_of: dt.datetime, home_tz: str) -> tuple
     return T.utc_of_wall(lo, home_tz), T.utc_of_wall(hi, home_tz)
 
 
-def period_sales(ledger_facts: DataFrame, zones: DataFrame, period: SalesPeriod,
-                 as_of: dt.datetime, home_tz: str) -> DataFrame:
-    """Revenue, good rentals, new and repeat customers per facility over a period of local creation time."""
+def local_created() -> Column:
+    """Creation time on the facility's clock; NULL, and so outside every period, where its zone is unknown."""
+    return T.utc_to_zone(F.col("created"), F.col("timezone"))
+
+
+def sales_measures(qualifying: Column, no_event: bool) -> dict[str, Column]:
+    """Revenue, good rentals, new and repeat customers over the ``qualifying`` ledger rows."""
+    good = qualifying & F.col("is_good_rental")
+    revenue = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("price"))), F.lit(0)).cast(MONEY)
+    measures = {
+        "total_gross_revenue": revenue(good),
+        "rental_count": F.count_if(good),
+        "new_users": F.count_if(qualifying & (F.col("rental_sequence_number") == 1)),
+        "new_facility_users": F.count_if(qualifying & (F.col("facility_rental_sequence_number") == 1)),
+        "repeat_facility_users": F.count_distinct(
+            F.when(qualifying & (F.col("facility_rental_sequence_number") > 1), F.col("renter_id"))),
+    }
+    if no_event:
+        measures["total_gross_revenue_no_event"] = revenue(good & ~F.coalesce(F.col("is_event_rate_rental"), F.lit(False)))
+    return measures
+
+
+def period_sales(ledger_facts: DataFrame, period: SalesPeriod, as_of: dt.datetime, home_tz: str) -> DataFrame:
+    """Sales measures per facility over a period of local creation time.
+
+    The ledger knows each facility's zone, so rows are combined before the only
+    shuffle and a very busy facility loads no task more than others.
+    """
     bounds = sales_bounds(period, as_of, home_tz)
     rows = (
         ledger_facts.filter(_created_prefilter(bounds))
@@ -83,30 +108,14 @@ def period_sales(ledger_facts: DataFrame, zones: DataFrame, period: SalesPeriod,
     )
     if period.good_only:
         rows = rows.filter(F.col("is_good_rental"))
-    rows = rows.join(zones, "parking_spot_id", "inner").filter(
-        T.in_range(T.utc_to_zone(F.col("created"), F.col("timezone")), bounds)
-    )
-    good = F.col("is_good_rental")
-    aggs = [
-        F.coalesce(F.sum(F.when(good, F.col("price"))), F.lit(0)).cast(MONEY).alias("total_gross_revenue"),
-        F.count_if(good).alias("rental_count"),
-        F.count_if(F.col("rental_sequence_number") == 1).alias("new_users"),
-        F.count_if(F.col("facility_rental_sequence_number") == 1).alias("new_facility_users"),
-        F.count_distinct(F.when(F.col("facility_rental_sequence_number") > 1, F.col("renter_id")))
-        .alias("repeat_facility_users"),
-    ]
-    if period.no_event:
-        no_event = good & ~F.coalesce(F.col("is_event_rate_rental"), F.lit(False))
-        aggs.append(
-            F.coalesce(F.sum(F.when(no_event, F.col("price"))), F.lit(0)).cast(MONEY)
-            .alias("total_gross_revenue_no_event")
-        )
-    return rows.groupBy("parking_spot_id").agg(*aggs)
+    measures = sales_measures(F.lit(True), period.no_event)
+    return rows.filter(T.in_range(local_created(), bounds)).groupBy("parking_spot_id").agg(
+        *[c.alias(name) for name, c in measures.items()])
 
 
-def period_sales_family(ledger_facts: DataFrame, zones: DataFrame, presets: dict[str, SalesPeriod],
+def period_sales_family(ledger_facts: DataFrame, presets: dict[str, SalesPeriod],
                         as_of: dt.datetime, home_tz: str) -> DataFrame:
-    """Several ``period_sales`` presets in one pass: one scan, one zone join, one aggregation.
+    """Several ``period_sales`` presets in one pass: one scan, one aggregation.
 
     Each preset's measures become columns prefixed with its name; a spot has
     a row when any preset has a qualifying rental.
@@ -114,27 +123,13 @@ def period_sales_family(ledger_facts: DataFrame, zones: DataFrame, presets: dict
     bounds = {name: sales_bounds(p, as_of, home_tz) for name, p in presets.items()}
     widened = [_created_prefilter(b) for b in bounds.values()]
     rows = ledger_facts.filter(_any(widened))
-    rows = rows.join(zones, "parking_spot_id", "inner").withColumn(
-        "_local", T.utc_to_zone(F.col("created"), F.col("timezone"))
-    )
-    good = F.col("is_good_rental")
+    rows = rows.withColumn("_local", local_created())
     aggs, names = [], {}
     for name, p in presets.items():
         q = T.in_range(F.col("_local"), bounds[name]) & (F.col("transient_or_monthly") == F.lit(p.kind))
         if p.good_only:
-            q = q & good
-        measures = {
-            "total_gross_revenue": F.coalesce(F.sum(F.when(q & good, F.col("price"))), F.lit(0)).cast(MONEY),
-            "rental_count": F.count_if(q & good),
-            "new_users": F.count_if(q & (F.col("rental_sequence_number") == 1)),
-            "new_facility_users": F.count_if(q & (F.col("facility_rental_sequence_number") == 1)),
-            "repeat_facility_users": F.count_distinct(
-                F.when(q & (F.col("facility_rental_sequence_number") > 1), F.col("renter_id"))),
-        }
-        if p.no_event:
-            no_event = q & good & ~F.coalesce(F.col("is_event_rate_rental"), F.lit(False))
-            measures["total_gross_revenue_no_event"] = F.coalesce(
-                F.sum(F.when(no_event, F.col("price"))), F.lit(0)).cast(MONEY)
+            q = q & F.col("is_good_rental")
+        measures = sales_measures(q, p.no_event)
         names[name] = [f"{name}_{m}" for m in measures]
         aggs += [expr.alias(f"{name}_{m}") for m, expr in measures.items()]
         aggs.append(F.count_if(q).alias(f"_rows_{name}"))
@@ -153,8 +148,7 @@ def _any(conditions: list[Column]) -> Column:
 
 
 def period_sales_of(run: Run, preset: str) -> DataFrame:
-    return period_sales(ledger_facts_of(run), spot_zones(run.raw("spots"), run.raw("cities")),
-                        SALES_PERIODS[preset], run.as_of, run.home_tz)
+    return period_sales(ledger_facts_of(run), SALES_PERIODS[preset], run.as_of, run.home_tz)
 
 
 def period_sales_p4w_job(spark: SparkSession, root: str) -> DataFrame:
@@ -187,14 +181,13 @@ def period_sales_last_year_job(spark: SparkSession, root: str) -> DataFrame:
     return period_sales_of(Run.of(spark, root), "last_year")
 
 
-def week_vs_prior4(ledger_facts: DataFrame, zones: DataFrame, as_of: dt.datetime, home_tz: str) -> DataFrame:
+def week_vs_prior4(ledger_facts: DataFrame, as_of: dt.datetime, home_tz: str) -> DataFrame:
     """Good rentals last week against the mean of the four weeks before."""
     five = T.week_bounds(as_of, -5, 0, tz=home_tz)
     last = T.week_bounds(as_of, -1, 0, tz=home_tz)
     rows = (
         ledger_facts.filter(_created_prefilter(five)).filter(F.col("is_good_rental"))
-        .join(zones, "parking_spot_id", "inner")
-        .withColumn("_local", T.utc_to_zone(F.col("created"), F.col("timezone")))
+        .withColumn("_local", local_created())
         .filter(T.in_range(F.col("_local"), five))
     )
     counts = rows.groupBy("parking_spot_id").agg(
@@ -212,8 +205,7 @@ def week_vs_prior4(ledger_facts: DataFrame, zones: DataFrame, as_of: dt.datetime
 def week_vs_prior4_job(spark: SparkSession, root: str) -> DataFrame:
     """Good rentals last week against the mean of the four weeks before, per facility."""
     run = Run.of(spark, root)
-    return week_vs_prior4(ledger_facts_of(run), spot_zones(run.raw("spots"), run.raw("cities")),
-                          run.as_of, run.home_tz)
+    return week_vs_prior4(ledger_facts_of(run), run.as_of, run.home_tz)
 
 
 # ---------------------------------------------------------------- issue rate

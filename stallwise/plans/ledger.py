@@ -158,6 +158,12 @@ LEDGER_COLUMNS = ["ledger_id", "original_rental_id", "recurrence_number", "parki
                   "rule_id", "partner_id", "created", "starts", "ends", "reservation_status",
                   "payment_status", "currency_type", "checkout_price", "local_checkout_price",
                   "remit_amount", "local_remit_amount", "price"]
+# Fees and cancellations of a ledger row; amounts in USD have a twin in local currency.
+FEE_AMOUNTS = ("payment_processor_fee", "credit_used", "discount_amount", "facility_fee_amount")
+CANCELLATION_COLUMNS = ["cancellation_source", "cancellation_reason", "cancellation_reason_for_operator",
+                        "cancellation_reason_category", "refund_timestamp", "cancellation_created",
+                        "subscription_status"]
+DETAIL_COLUMNS = ["recurrence_id", *[c for a in FEE_AMOUNTS for c in (a, f"local_{a}")], *CANCELLATION_COLUMNS]
 
 
 def _by_starts(a: Column, b: Column) -> Column:
@@ -178,15 +184,16 @@ def rental_ledger(current: DataFrame, spots: DataFrame, cities: DataFrame, fx_da
 
     Recurrences are numbered by sorting each rental's own list, so numbering
     needs no shuffle; the fee summary is computed from the same row.  The only
-    joins are to the facility's currency and to the day's rate (a calendar-
-    bounded table, broadcast).
+    joins are to the facility's currency and zone and to the day's rate (a
+    calendar-bounded table, broadcast).  A recurrence shows cancellation
+    details only if it was cancelled itself.
     """
     sums = fee_sums(F.col("fee_items"))
     blanket, gmv_true = sums["blanket_fee_base"], sums["gmv_true"]
     summary_on = has_fee_summary(F.col("rule_type_title"), F.col("fee_items"))
     common = [
         "parking_spot_id", "renter_id", "rule_id", "partner_id", "search_id", "rental_segment",
-        "device_segment", "is_bulk_purchase",
+        "device_segment", "is_bulk_purchase", *FEE_AMOUNTS[1:],
         F.col("rental_id").alias("original_rental_id"),
         F.when(summary_on, blanket).alias("_blanket"),
         F.when(summary_on, gmv_true).alias("_gmv_true"),
@@ -196,12 +203,16 @@ def rental_ledger(current: DataFrame, spots: DataFrame, cities: DataFrame, fx_da
         F.lit(None).cast("int").alias("recurrence_number"),
         "created", "starts", "ends", "reservation_status", "payment_status",
         F.col("price").alias("_raw_price"), F.col("remit_amount").alias("_raw_remit"),
-        "rule_type_title", "event_id", *common,
+        "rule_type_title", "event_id", "payment_processor_fee", F.lit(None).cast("bigint").alias("recurrence_id"),
+        *CANCELLATION_COLUMNS[:5], F.lit(None).cast("timestamp_ntz").alias("cancellation_created"),
+        F.lit(None).cast("string").alias("subscription_status"), *common,
     )
     exploded = current.filter(F.size("recurrences") > 0).select(
-        "rental_id", *common,
+        "rental_id", "cancellation_source", "refund_timestamp",
+        F.col("reservation_status").alias("subscription_status"), *common,
         F.posexplode(F.array_sort("recurrences", _by_starts)).alias("_pos", "r"),
     )
+    if_cancelled = lambda c: F.when(F.col("r.recurrence_status") == F.lit("cancelled"), F.col(c))
     recurring = exploded.select(
         F.when(F.col("_pos") == 0, F.col("rental_id"))
         .otherwise(F.col("r.recurrence_id") + F.lit(RECURRENCE_ID_OFFSET)).alias("ledger_id"),
@@ -213,12 +224,20 @@ def rental_ledger(current: DataFrame, spots: DataFrame, cities: DataFrame, fx_da
         F.col("r.payment_status").alias("payment_status"),
         F.col("r.price").alias("_raw_price"), F.col("r.remit_amount").alias("_raw_remit"),
         F.lit("monthly").alias("rule_type_title"), F.lit(None).cast("bigint").alias("event_id"),
-        *[c for c in exploded.columns if c not in ("rental_id", "_pos", "r")],
+        F.col("r.payment_processor_fee").alias("payment_processor_fee"), F.col("r.recurrence_id").alias("recurrence_id"),
+        if_cancelled("cancellation_source").alias("cancellation_source"),
+        if_cancelled("r.cancellation.reason").alias("cancellation_reason"),
+        if_cancelled("r.cancellation.reason_for_operator").alias("cancellation_reason_for_operator"),
+        if_cancelled("r.cancellation.reason_category").alias("cancellation_reason_category"),
+        if_cancelled("refund_timestamp").alias("refund_timestamp"),
+        F.col("r.cancellation.created").alias("cancellation_created"),
+        *[c for c in exploded.columns if c not in ("rental_id", "cancellation_source", "refund_timestamp", "_pos", "r")],
     )
     rows = one_off.unionByName(recurring)
-    currency = spots.select("parking_spot_id", "city_id").join(
-        F.broadcast(cities.select("city_id", "currency_type")), "city_id", "left"
-    ).drop("city_id")
+    places = cities.select("city_id", "currency_type").join(
+        T.cities_with_zone(cities).select("city_id", "timezone"), "city_id", "left"
+    )
+    currency = spots.select("parking_spot_id", "city_id").join(F.broadcast(places), "city_id", "left").drop("city_id")
     rates = F.broadcast(fx_daily.select(F.col("day").alias("_day"), F.col("cad_exchange_rate").alias("_rate")))
     joined = (
         rows.join(currency, "parking_spot_id", "left")
@@ -240,7 +259,9 @@ def rental_ledger(current: DataFrame, spots: DataFrame, cities: DataFrame, fx_da
         F.col("_raw_remit").alias("local_remit_amount"),
         F.when(F.col("_blanket").isNotNull(), F.col("_gmv_true")).otherwise(F.col("_raw_price"))
         .cast("decimal(18,2)").alias("price"),
-        "rule_type_title", "event_id", "search_id", "rental_segment", "device_segment", "is_bulk_purchase",
+        "rule_type_title", "event_id", "search_id", "rental_segment", "device_segment", "is_bulk_purchase", "timezone",
+        "recurrence_id", *[usd(F.col(a)).alias(a) for a in FEE_AMOUNTS], *[F.col(a).alias(f"local_{a}") for a in FEE_AMOUNTS],
+        *CANCELLATION_COLUMNS,
         F.col("_day").alias("created_date"),
     )
 
@@ -258,6 +279,11 @@ def rental_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_ledger_of(Run.of(spark, root)).select(*LEDGER_COLUMNS)
 
 
+def ledger_details_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fees, credit, discounts, refunds and cancellation details of every ledger row."""
+    return rental_ledger_of(Run.of(spark, root)).select("ledger_id", "original_rental_id", *DETAIL_COLUMNS)
+
+
 # ---------------------------------------------------------------- event-rate rentals and facts
 
 def is_event_rate(breakdown_types: Column) -> Column:
@@ -323,14 +349,14 @@ def ledger_with_facts(ledger: DataFrame, facts: DataFrame) -> DataFrame:
     """Ledger rows joined to their rental facts on ``ledger_id = rental_id``.
 
     Later recurrences carry ids of their own and find no facts, so they drop,
-    as every facility metric expects.
+    as every facility metric expects.  Fee and cancellation details stay in the ledger.
     """
     keep = facts.select(
         F.col("rental_id").alias("ledger_id"), "is_good_rental", "is_event_rate_rental",
         "rental_sequence_number", "facility_rental_sequence_number", "transient_or_monthly",
         "rental_created",
     )
-    return ledger.join(keep, "ledger_id", "inner")
+    return ledger.drop(*DETAIL_COLUMNS).join(keep, "ledger_id", "inner")
 
 
 def ledger_facts_of(run: Run) -> DataFrame:

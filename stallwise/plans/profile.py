@@ -43,8 +43,8 @@ def facility_facts(run: Run) -> DataFrame:
         "parking_spot_id", T.utc_to_zone(F.col("first_on_sales_allowed"), run.home_tz).alias("first_on_sales_allowed_home")
     )
     parts = [
-        M.period_sales_family(lf, zones, M.SALES_PERIODS, run.as_of, run.home_tz),
-        M.week_vs_prior4(lf, zones, run.as_of, run.home_tz),
+        M.period_sales_family(lf, M.SALES_PERIODS, run.as_of, run.home_tz),
+        M.week_vs_prior4(lf, run.as_of, run.home_tz),
         M.issue_rate_family(ledger, flagged, {"p4w": T.week_bounds(run.as_of, -4, 0),
                                               "p48w": T.week_bounds(run.as_of, -8, -4)}),
         _prefixed(M.sellout_p1w(slots, zones, run.as_of, run.home_tz), "p1w"),

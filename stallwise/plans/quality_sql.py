@@ -70,3 +70,20 @@ SEARCH_DEMAND_STREAM_SQL = """
 SELECT facility_id, CAST(occurred_utc AS DATE) AS search_date, count(DISTINCT search_uuid) AS search_count
 FROM searches WHERE search_type = 'TRANSIENT' GROUP BY 1, 2
 """
+
+REMIT_RECONCILIATION_SQL = """
+WITH cur AS (SELECT DISTINCT ON (rental_id) * FROM rentals ORDER BY rental_id, exported_at DESC),
+lines AS (SELECT DISTINCT ON (line_id) * FROM remit_lines WHERE is_deleted IS DISTINCT FROM true ORDER BY line_id),
+ids AS (SELECT rental_id AS id FROM cur UNION SELECT reservation_id FROM lines),
+sums AS (
+  SELECT id, (SELECT count(*) FROM lines WHERE reservation_id = id) AS line_count,
+    (SELECT coalesce(sum(coalesce(remit, 0) + coalesce(manual_adjustment_remit, 0) + coalesce(refund_remit, 0)), 0)
+     FROM lines WHERE reservation_id = id) AS line_remit
+  FROM ids
+)
+SELECT id AS reservation_id, parking_spot_id, booked AS booked_remit, line_count, line_remit, line_remit - booked AS difference,
+  CASE WHEN rental_id IS NULL THEN 'unknown reservation' WHEN line_count = 0 THEN 'no lines'
+       WHEN line_remit = booked THEN 'agrees' ELSE 'differs' END AS finding
+FROM (SELECT *, CASE WHEN reservation_status = 'valid' THEN coalesce(remit_amount, 0) ELSE 0 END AS booked
+      FROM sums LEFT JOIN cur ON rental_id = id)
+"""

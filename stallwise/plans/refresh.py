@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.plans import events, facilities, history, ledger, pricing, profile, proximity, renters, reports
+from stallwise.plans import demand, events, facilities, history, ledger, pacing, pricing, profile, proximity, quality, renters, reports
 from stallwise.plans.context import Run
 from stallwise.sources.store import write_table
 
@@ -59,6 +59,7 @@ MODEL_JOBS = [
     ("rental_ledger", ledger.rental_ledger_job),
     ("event_rate_rentals", ledger.event_rate_rentals_job),
     ("rental_facts", ledger.rental_facts_job),
+    ("ledger_details", ledger.ledger_details_job),
     ("recent_rentals", ledger.recent_rentals_job),
     ("rental_local_times", ledger.rental_local_times_job),
     ("spot_neighbors", proximity.spot_neighbors_job),
@@ -72,6 +73,7 @@ MODEL_JOBS = [
     ("status_intervals", history.status_intervals_job),
     ("status_daily", history.status_daily_job),
     ("event_inventory", events.event_inventory_job),
+    ("event_outlook", events.event_outlook_job),
     ("latest_supply_task", history.latest_supply_task_job),
     ("first_on_sale", history.first_on_sale_job),
     ("ever_integrated", history.ever_integrated_job),
@@ -81,6 +83,8 @@ MODEL_JOBS = [
     ("period_sales_p48w_monthly", facilities.period_sales_p48w_monthly_job),
     ("period_sales_p90d_monthly", facilities.period_sales_p90d_monthly_job),
     ("period_sales_last_year", facilities.period_sales_last_year_job),
+    ("sales_backfill", pacing.sales_backfill_job),
+    ("facility_pacing", pacing.facility_pacing_job),
     ("week_vs_prior4", facilities.week_vs_prior4_job),
     ("issue_rate_p4w", facilities.issue_rate_p4w_job),
     ("issue_rate_p48w", facilities.issue_rate_p48w_job),
@@ -138,6 +142,8 @@ MODEL_JOBS = [
     ("portfolio_mtd", reports.portfolio_mtd_job),
     ("utilization_grid", reports.utilization_grid_job),
     ("supply_alerts", reports.supply_alerts_job),
+    ("unmet_demand", demand.unmet_demand_job),
+    ("remit_reconciliation", quality.remit_reconciliation_job),
 ]
 
 

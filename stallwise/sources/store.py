@@ -81,3 +81,25 @@ def write_table(df: DataFrame, location: str, partition_by: list[str] | None = N
     writer.parquet(version_path(location, version))
     spark.createDataFrame([(str(version),)], "value STRING").coalesce(1).write.mode("append").text(f"{location}/_commits")
     return spark.read.schema(df.schema).parquet(version_path(location, version))
+
+
+def replace_parts(df: DataFrame, location: str, part: str, values: list) -> DataFrame:
+    """Replace the rows whose column ``part`` is one of ``values`` in the table at ``location``; return the whole table.
+
+    Other parts stay as they are, and a value without rows becomes empty.  New rows are written
+    under a new version, then one small file commits that version for all its values, so a stop
+    leaves the table as it was.
+    """
+    spark = df.sparkSession
+    parts = f"{location}/_parts"
+    committed = "part STRING, version INT"
+    try:
+        version = (spark.read.schema(committed).json(parts).agg(F.max("version")).first()[0] or 0) + 1
+    except AnalysisException:
+        version = 1
+    df.repartitionByRange(*df.columns[:2]).write.mode("overwrite").partitionBy(part).parquet(f"{location}/rows/version={version}")
+    spark.createDataFrame([(str(v), version) for v in values], committed).coalesce(1).write.mode("append").json(parts)
+    current = spark.read.schema(committed).json(parts).groupBy("part").agg(F.max("version").alias("version"))
+    rows = spark.read.schema(df.withColumn("version", F.lit(0)).schema).parquet(f"{location}/rows")
+    newest = (rows["version"] == current["version"]) & (rows[part].cast("string") == current["part"])
+    return rows.join(current, newest, "left_semi").select(*df.columns)

@@ -68,14 +68,11 @@ def test_model_jobs_return_rows(spark, name, job):
 
 @pytest.mark.parametrize("scale", ["odd", ROOT])
 def test_sales_family_equals_each_preset(spark, scale):
-    from stallwise.plans.common import spot_zones
     from stallwise.plans.context import Run
     from stallwise.plans.ledger import ledger_facts_of
 
     run = Run.of(spark, data_dir(scale))
-    zones = spot_zones(run.raw("spots"), run.raw("cities"))
-    family = facilities.period_sales_family(ledger_facts_of(run), zones, facilities.SALES_PERIODS, run.as_of,
-                                            run.home_tz)
+    family = facilities.period_sales_family(ledger_facts_of(run), facilities.SALES_PERIODS, run.as_of, run.home_tz)
     for preset in facilities.SALES_PERIODS:
         one = facilities.period_sales_of(run, preset)
         part = family.select("parking_spot_id", *[F.col(f"{preset}_{c}").alias(c) for c in one.columns
