@@ -18,6 +18,9 @@ from stallwise.functions.time import DEFAULT_AS_OF, HOME_TZ
 from stallwise.sources.store import table_location, write_table
 from stallwise.sources.tables import read_table
 
+AS_OF_CONF = "spark.stallwise.asOf"
+HOME_TZ_CONF = "spark.stallwise.homeZone"
+
 _RUNS: dict[tuple, "Run"] = {}
 _LOCK = threading.Lock()
 
@@ -36,9 +39,16 @@ class Run:
         self._lock = threading.RLock()
 
     @classmethod
-    def of(cls, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-           home_tz: str = HOME_TZ) -> "Run":
-        """The run of this application for ``root`` and ``as_of``, made on first use."""
+    def of(cls, spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+           home_tz: str | None = None) -> "Run":
+        """The run of this application for ``root`` and ``as_of``, made on first use.
+
+        Unless given, run time (UTC) and home zone come from the session's
+        settings, so every job can be run for any time.
+        """
+        if as_of is None:
+            as_of = dt.datetime.fromisoformat(spark.conf.get(AS_OF_CONF, DEFAULT_AS_OF.isoformat()))
+        home_tz = home_tz or spark.conf.get(HOME_TZ_CONF, HOME_TZ)
         key = (spark.conf.get("spark.app.id", None) or id(spark), root.rstrip("/"), as_of, home_tz)
         with _LOCK:
             run = _RUNS.get(key)
