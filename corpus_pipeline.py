@@ -6,19 +6,21 @@ Each stage works on all that the one before kept, and is stored before the next
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwise.llm.bpe import encode_documents, vocabulary
 from stallwise.llm.exact import drop_copies
 from stallwise.llm.language import UNDETERMINED, identify, language_model
 from stallwise.llm.mixing import take_documents
 from stallwise.llm.simhash import drop_near_duplicates
-from stallwise.llm.staging import corpus_table, staged
+from stallwise.llm.staging import corpus_table, staged, unused
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told; texts without letters go."""
-    found = identify(docs, language_model(docs), lang_col="_language", score_col="_score")
-    return found.where(found["_language"] != UNDETERMINED).drop("_language", "_score")
+    language, score = unused(docs, "_language"), unused(docs, "_score")
+    found = identify(docs, language_model(docs), lang_col=language, score_col=score)
+    return found.where(F.col(language) != UNDETERMINED).drop(language, score)
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

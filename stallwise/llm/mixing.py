@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallwise.llm.staging import WORD, corpus_table, staged
+from stallwise.llm.staging import WORD, corpus_table, staged, unused
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Words the mix takes, as a multiple of all there are, and the most it takes of any source.
@@ -130,10 +130,11 @@ def take_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sized = staged(word_sizes(docs, id_col, text_col, source_col), "word-sizes")
     mixed, _ = mix(sized)
     size = sized.groupBy("id").agg(F.max("size").alias("_size"), F.count(F.lit(1)).alias("_rows"))
+    key, times, copy = (unused(docs, name) for name in ("_taken", "_times", "_copy"))
     copies = (mixed.groupBy("id").agg(F.sum("words").alias("_words")).join(size, "id")
-              .select(F.col("id").alias("_id"), F.ceil(F.col("_words") / (F.col("_size") * F.col("_rows"))).cast("int").alias("_copies")))
-    return (docs.join(copies, F.col(id_col) == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns]))
+              .select(F.col("id").alias(key), F.ceil(F.col("_words") / (F.col("_size") * F.col("_rows"))).cast("int").alias(times)))
+    return (docs.join(copies, F.col(id_col) == F.col(key))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(key, times, copy))
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

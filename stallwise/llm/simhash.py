@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm.components import connected_components
-from stallwise.llm.staging import by_batch, corpus_table, staged
+from stallwise.llm.staging import by_batch, corpus_table, staged, unused
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
 EQUAL_GROUPS = 3
@@ -170,10 +170,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without those that have a near duplicate of smaller id; all columns as they were."""
-    found = near_duplicates(docs, id_col, text_col, words_per_shingle, max_bits)
-    gone = found.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    """``docs`` without those that have a near duplicate of smaller id; all columns as they were.
+
+    Rows that repeat an id count as one document: they stay or go together.
+    """
+    found = near_duplicates(docs.select(id_col, text_col), id_col, text_col, words_per_shingle, max_bits)
+    name = unused(docs, "_gone")
+    gone = found.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias(name))
+    return docs.join(gone, F.col(id_col) == F.col(name), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

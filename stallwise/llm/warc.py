@@ -8,17 +8,21 @@ from __future__ import annotations
 
 import gzip
 from base64 import b32encode
+from collections.abc import Iterator
 from hashlib import sha1
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm.staging import corpus_table, staging_path
+from stallwise.llm.staging import BATCH_BYTES, corpus_table, staging_path
 
 CRLF = "\r\n"
 ID = "urn:page:"
-RECORDS_PER_FILE = 10_000
+#: A task reads one compressed file at a time and holds it in memory.
+RECORDS_PER_FILE = 2_000
 FIELDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
@@ -74,24 +78,27 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def parse_archive(data: bytes) -> list[dict]:
-    """The records of one uncompressed WARC file.  A response's digest is taken from its payload, a revisit's from its header."""
-    at, found = 0, []
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        head = dict(line.split(": ", 1) for line in data[at:end].decode().split(CRLF)[1:])
-        begin, at = end + 4, end + 4 + int(head["Content-Length"])
-        body = data.index(b"\r\n\r\n", begin) + 4
-        http = dict(line.split(": ", 1) for line in data[begin:body - 4].decode().split(CRLF)[1:])
-        payload, revisit = data[body:at], head["WARC-Type"] == "revisit"
+def _headers(file: BinaryIO) -> dict[str, str]:
+    """Header fields up to the next empty line."""
+    lines = iter(lambda: file.readline().decode().removesuffix(CRLF), "")
+    return dict(line.split(": ", 1) for line in lines)
+
+
+def parse_archive(file: BinaryIO) -> Iterator[dict]:
+    """The records of an uncompressed WARC file, one at a time.  A response's digest is taken from its payload, a revisit's from its header."""
+    while file.readline():
+        head = _headers(file)
+        block = BytesIO(file.read(int(head["Content-Length"])))
+        file.read(2 * len(CRLF))
+        block.readline()
+        http, payload = _headers(block), block.read()
+        revisit = head["WARC-Type"] == "revisit"
         number = lambda name: int(head[name].removeprefix(f"<{ID}").removesuffix(">"))
-        found.append({"page_id": number("WARC-Record-ID"), "url": head["WARC-Target-URI"], "record_type": head["WARC-Type"],
-                      "refers_to": number("WARC-Refers-To") if revisit else None,
-                      "payload_bytes": int(http["Content-Length"]) if revisit else len(payload),
-                      "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else b32encode(sha1(payload).digest()).decode(),
-                      "html": None if revisit else payload.decode()})
-        at += 4
-    return found
+        yield {"page_id": number("WARC-Record-ID"), "url": head["WARC-Target-URI"], "record_type": head["WARC-Type"],
+               "refers_to": number("WARC-Refers-To") if revisit else None,
+               "payload_bytes": int(http["Content-Length"]) if revisit else len(payload),
+               "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else b32encode(sha1(payload).digest()).decode(),
+               "html": None if revisit else payload.decode()}
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
@@ -100,10 +107,17 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
              ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), *[("html", pa.string())] * payloads]
     schema = pa.schema(kinds)
 
-    def parse(batches):
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                yield pa.RecordBatch.from_pylist(parse_archive(gzip.decompress(content.as_py())), schema)
+                held, size = [], 0
+                for record in parse_archive(gzip.open(BytesIO(content.as_py()))):
+                    held.append(record if payloads else {**record, "html": None})
+                    size += len(record["html"] or "") if payloads else 100
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(held, schema)
+                        held, size = [], 0
+                yield pa.RecordBatch.from_pylist(held, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     return files.mapInArrow(parse, FIELDS + ", html string" * payloads)

@@ -342,3 +342,19 @@ def test_close_fingerprints_share_a_cell(spark):
             a, b = find(at[r.a]), find(at[r.b])
             own[max(a, b)] = min(a, b)
         assert [find(i) for i in range(len(fps))] == [top(i) for i in range(len(fps))]
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Columns called like the operators' own working columns come through every stage unchanged."""
+    import corpus_pipeline
+
+    names = ["_gone", "_taken", "_times", "_copy", "_language", "_score", "id", "fp", "digest", "copies", "keep", "_id", "_text", "size"]
+    texts = ["the cat and the dog went out " * 9, "a bird sang in the old tree all day long " * 7, None, "12 34"]
+    kind = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame([(i, t, "en", None, *names) for i, t in enumerate(texts * 2)], kind)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {tuple(r)[4:] for r in kept.collect()} == {tuple(names)}
+        assert stage(spark, docs.where("false"), "").count() == 0
+    assert [c for c in corpus_pipeline.STAGES[-1][1](spark, docs, "").columns if c in names] == names
