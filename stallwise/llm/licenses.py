@@ -108,10 +108,13 @@ def scan(words: list[bytes], automata: list[Automaton], phrases: dict[str, str]
     joined = b" " + b" ".join(words) + b" "
     places, base, found = [], set(), set()
     for phrase, label in phrases.items():
-        sought, at = b" " + phrase.encode() + b" ", -1
-        while (at := joined.find(sought, at + 1)) >= 0:
-            places.append(joined.count(b" ", 0, at))
+        sought, word, last = b" " + phrase.encode() + b" ", 0, 0
+        at = joined.find(sought)
+        while at >= 0:
+            word += joined.count(b" ", last, at)  # blanks since the place before: linear however many places there are
+            places.append(word)
             base.add(label)
+            last, at = at, joined.find(sought, at + 1)
     for automaton in automata:
         if b" " + automaton.needed + b" " in joined:
             firsts = {automaton.steps[s] for s in automaton.open(0) if s < len(automaton.steps)}
