@@ -619,6 +619,9 @@ def star_ratings_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rates and inventory
 
+RULE_SHARES = 16
+
+
 def enabled_monthly_rules(spots: DataFrame) -> DataFrame:
     return spots.select("parking_spot_id", "status", "city_id", F.explode("monthly_rules").alias("m")).filter(
         F.col("m.rule_status") == F.lit("enabled")
@@ -626,25 +629,33 @@ def enabled_monthly_rules(spots: DataFrame) -> DataFrame:
 
 
 def monthly_inventory(spots: DataFrame, cities: DataFrame, ledger_facts: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Month-to-date good rentals, latest booking and remaining inventory per enabled monthly rule."""
+    """Month-to-date good rentals, latest booking and remaining inventory per enabled monthly rule.
+
+    Rentals of one rule are counted in ``RULE_SHARES`` shares by ledger id, then
+    added up, so a very busy rule is not one task's work.
+    """
+    share = F.pmod(F.xxhash64("ledger_id"), F.lit(RULE_SHARES)).alias("_share")
     rules = (
         enabled_monthly_rules(spots).filter(F.col("status") == F.lit("on_sales_allowed"))
         .join(F.broadcast(cities.select("city_id", "timezone")), "city_id", "left")
         .select("parking_spot_id", "timezone", F.col("m.rule_id").alias("rule_id"),
-                F.col("m.max_quantity").alias("max_quantity"), F.col("m.recurrable").alias("recurrable"))
+                F.col("m.max_quantity").alias("max_quantity"), F.col("m.recurrable").alias("recurrable"),
+                F.explode(F.sequence(F.lit(0).cast("long"), F.lit(RULE_SHARES - 1).cast("long"))).alias("_share"))
     )
     good = ledger_facts.filter(F.col("is_good_rental")).select(
-        "rule_id", "ledger_id", F.col("starts").alias("_starts"), F.col("created").alias("_created")
+        "rule_id", share, "ledger_id", F.col("starts").alias("_starts"), F.col("created").alias("_created")
     )
     now_local = T.utc_to_zone(T.ts(as_of), F.col("timezone"))
     month_lo = F.date_trunc("month", now_local).cast("timestamp_ntz")
     month_hi = F.add_months(month_lo, 1).cast("timestamp_ntz")
     local_start = T.utc_to_zone(F.col("_starts"), F.col("timezone"))
     in_month = (local_start >= month_lo) & (local_start < month_hi)
-    agg = rules.join(good, "rule_id", "left").groupBy("rule_id", "parking_spot_id", "max_quantity", "recurrable").agg(
-        F.count_distinct(F.when(in_month, F.col("ledger_id"))).alias("mtd_rental_count"),
-        F.max(T.utc_to_zone(F.col("_created"), F.col("timezone"))).alias("latest_booking"),
+    rule = ["rule_id", "parking_spot_id", "max_quantity", "recurrable"]
+    shares = rules.join(good, ["rule_id", "_share"], "left").groupBy(*rule, "_share").agg(
+        F.count_distinct(F.when(in_month, F.col("ledger_id"))).alias("_n"),
+        F.max(T.utc_to_zone(F.col("_created"), F.col("timezone"))).alias("_latest"),
     )
+    agg = shares.groupBy(*rule).agg(F.sum("_n").alias("mtd_rental_count"), F.max("_latest").alias("latest_booking"))
     recurrable = F.coalesce(F.col("recurrable"), F.lit(False))
     q, n = F.col("max_quantity").cast("long"), F.col("mtd_rental_count")
     return agg.select(

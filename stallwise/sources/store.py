@@ -14,6 +14,7 @@ import tempfile
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -83,6 +84,30 @@ def write_table(df: DataFrame, location: str, partition_by: list[str] | None = N
     return spark.read.schema(df.schema).parquet(version_path(location, version))
 
 
+PART_COMMITS = "part STRING, version INT"
+
+
+def _committed_parts(spark: SparkSession, location: str) -> dict[str, int]:
+    """The newest committed version of each part: one entry a part, however many rows it has."""
+    try:
+        commits = spark.read.schema(PART_COMMITS).json(f"{location}/_parts")
+    except AnalysisException:
+        return {}
+    return {r["part"]: r["version"] for r in commits.groupBy("part").agg(F.max("version").alias("version")).collect()}
+
+
+def read_parts(spark: SparkSession, location: str, schema: StructType, part: str) -> DataFrame:
+    """The table that :func:`replace_parts` keeps at ``location``; without rows if it was never written.
+
+    Parts are chosen by folder name, so replaced rows are never opened.
+    """
+    current = [f"{version}/{value}" for value, version in _committed_parts(spark, location).items()]
+    if not current:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields, StructField("version", IntegerType())])).parquet(f"{location}/rows")
+    return rows.where(F.concat_ws("/", "version", F.col(part).cast("string")).isin(current)).select(*schema.names)
+
+
 def replace_parts(df: DataFrame, location: str, part: str, values: list) -> DataFrame:
     """Replace the rows whose column ``part`` is one of ``values`` in the table at ``location``; return the whole table.
 
@@ -91,15 +116,8 @@ def replace_parts(df: DataFrame, location: str, part: str, values: list) -> Data
     leaves the table as it was.
     """
     spark = df.sparkSession
-    parts = f"{location}/_parts"
-    committed = "part STRING, version INT"
-    try:
-        version = (spark.read.schema(committed).json(parts).agg(F.max("version")).first()[0] or 0) + 1
-    except AnalysisException:
-        version = 1
+    version = max(_committed_parts(spark, location).values(), default=0) + 1
     df.repartitionByRange(*df.columns[:2]).write.mode("overwrite").partitionBy(part).parquet(f"{location}/rows/version={version}")
-    spark.createDataFrame([(str(v), version) for v in values], committed).coalesce(1).write.mode("append").json(parts)
-    current = spark.read.schema(committed).json(parts).groupBy("part").agg(F.max("version").alias("version"))
-    rows = spark.read.schema(df.withColumn("version", F.lit(0)).schema).parquet(f"{location}/rows")
-    newest = (rows["version"] == current["version"]) & (rows[part].cast("string") == current["part"])
-    return rows.join(current, newest, "left_semi").select(*df.columns)
+    commits = spark.createDataFrame([(str(v), version) for v in values], PART_COMMITS)
+    commits.coalesce(1).write.mode("append").json(f"{location}/_parts")
+    return read_parts(spark, location, df.schema, part)

@@ -36,7 +36,8 @@ def _merge_keys(keys_path: str):
         days = fresh.select("search_date").distinct()
         known = stored.join(days, "search_date", "left_semi")
         new = fresh.join(known, KEYS, "left_anti")
-        new.write.mode("append").partitionBy("search_date").parquet(keys_path)
+        # In day order each day goes to few tasks, so a batch adds few files a day; a large day is shared.
+        new.repartitionByRange("search_date", "search_uuid").write.mode("append").partitionBy("search_date").parquet(keys_path)
 
     return merge
 

@@ -1,10 +1,9 @@
 """Merging rental export batches into a stored current-rentals table.
 
-Each merge writes a complete new version of the table to its own folder and
-then records a commit marker; readers take the newest committed version.  A
-stop during a merge leaves an uncommitted folder that readers ignore, so the
-table is as before the batch or as after it.  A batch that brings nothing
-newer (a replay) writes no version at all.  Within a merge, the row kept for
+The table is kept in parts of consecutive rental ids.  A merge rewrites only the
+parts that its batch changes and commits them together, so a stop during
+a merge leaves the table as before the batch, and a finished one as after it.  A batch
+that brings nothing newer (a replay) writes nothing.  The row kept for
 a rental is its greatest ``exported_at``; an older or repeated export never
 replaces a newer one.
 """
@@ -13,17 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from stallwise.sources.store import latest_version, version_path, write_table
+from stallwise.sources.store import read_parts, replace_parts
 from stallwise.sources.tables import SCHEMAS
 
+RENTALS_PER_PART = 1_000_000
+PART = "rental_group"
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    columns = spark.createDataFrame([], SCHEMAS["rentals"]).schema.fields
+    return read_parts(spark, root, StructType([*columns, StructField(PART, LongType())]), PART)
+
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The stored current-rentals table (all rental columns)."""
-    version = latest_version(spark, root)
-    if version == 0:
-        return spark.createDataFrame([], SCHEMAS["rentals"])
-    return spark.read.schema(SCHEMAS["rentals"]).parquet(version_path(root, version))
+    return _stored(spark, root).drop(PART)
 
 
 def latest_per_rental(rows: DataFrame) -> DataFrame:
@@ -31,18 +36,22 @@ def latest_per_rental(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge one export batch; returns the committed version holding the result."""
-    version = latest_version(spark, root)
-    current = read_current(spark, root)
-    cols = current.columns
-    incoming = latest_per_rental(batch.select(*cols))
-    known = current.select("rental_id", F.col("exported_at").alias("_stored_at"))
-    newer = incoming.join(known, "rental_id", "left").filter(
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, rentals_per_part: int = RENTALS_PER_PART) -> list[int]:
+    """Merge one export batch; returns the parts it changed, none for a replay.
+
+    ``rentals_per_part`` must stay the same for all merges into one table.
+    """
+    def parts(rows: DataFrame) -> list[int]:
+        return sorted(r[0] for r in rows.select(PART).distinct().collect())
+
+    stored = _stored(spark, root)
+    batch = batch.withColumn(PART, F.floor(F.col("rental_id") / rentals_per_part)).select(*stored.columns)
+    known = stored.filter(F.col(PART).isin(parts(batch))).select("rental_id", F.col("exported_at").alias("_stored_at"))
+    newer = latest_per_rental(batch).join(known, "rental_id", "left").filter(
         F.col("_stored_at").isNull() | (F.col("exported_at") > F.col("_stored_at"))
     ).drop("_stored_at")
-    if newer.limit(1).count() == 0:
-        return version
-    merged = current.join(newer.select("rental_id"), "rental_id", "left_anti").unionByName(newer)
-    write_table(merged, root)
-    return version + 1
+    changed = parts(newer)
+    if changed:
+        kept = stored.filter(F.col(PART).isin(changed)).join(newer.select("rental_id"), "rental_id", "left_anti")
+        replace_parts(kept.unionByName(newer), root, PART, changed)
+    return changed

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from stallwise.sources.tables import read_table
 from stallwise.streaming.search_demand import run_search_demand_stream
-from stallwise.streaming.upsert import latest_version, merge_batch, read_current
+from stallwise.streaming.upsert import merge_batch, read_current
 
 
 def _truth(spark, root):
@@ -48,12 +48,18 @@ def test_merge_batches_keeps_latest_export_and_ignores_replays(spark):
     batches = [rentals.filter(part == i) for i in range(3)]
     table = tempfile.mkdtemp(prefix="upsert-")
     for i in (2, 0, 1):
-        merge_batch(spark, table, batches[i])
-    version = latest_version(spark, table)
-    assert merge_batch(spark, table, batches[0]) == version  # a replay writes nothing
-    # an interrupted merge leaves an uncommitted version that readers ignore
-    spark.range(3).write.parquet(os.path.join(table, f"v={version + 1:08d}"))
+        assert len(merge_batch(spark, table, batches[i], 20)) > 1
+    files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(table) for f in names)
+    before = files()
+    assert merge_batch(spark, table, batches[0], 20) == [] and files() == before  # a replay writes nothing
+    # an interrupted merge leaves rows without a commit, which readers ignore
+    read_current(spark, table).limit(5).write.parquet(os.path.join(table, "rows", "version=4", "rental_group=0"))
     current = read_current(spark, table)
     latest = rentals.groupBy("rental_id").agg(F.max("exported_at").alias("exported_at"))
     assert current.count() == latest.count() == rentals.select("rental_id").distinct().count()
     assert current.join(latest, ["rental_id", "exported_at"], "left_anti").count() == 0
+    # an export of one rental rewrites its part alone, also over what the interrupted merge left
+    one = current.orderBy("rental_id").limit(1).withColumn("exported_at", F.col("exported_at") + F.expr("INTERVAL 1 DAY"))
+    (changed,) = merge_batch(spark, table, one, 20)
+    assert os.listdir(os.path.join(table, "rows", "version=4")).count(f"rental_group={changed}") == 1
+    assert read_current(spark, table).count() == latest.count()
