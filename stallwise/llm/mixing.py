@@ -17,7 +17,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE, MOST_REPEATS = 1.5, 2
 BLOCK_WORDS = 1024
 #: Rows that one window task orders; larger sources are ordered in several buckets.
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 5_000
 _CELLS = 1024
 _GOLDEN = 0.6180339887498949
 
