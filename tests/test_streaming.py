@@ -48,10 +48,10 @@ def test_merge_batches_keeps_latest_export_and_ignores_replays(spark):
     batches = [rentals.filter(part == i) for i in range(3)]
     table = tempfile.mkdtemp(prefix="upsert-")
     for i in (2, 0, 1):
-        assert len(merge_batch(spark, table, batches[i], 20)) > 1
+        assert len(merge_batch(spark, table, batches[i], 200)) > 1
     files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(table) for f in names)
     before = files()
-    assert merge_batch(spark, table, batches[0], 20) == [] and files() == before  # a replay writes nothing
+    assert merge_batch(spark, table, batches[0], 200) == [] and files() == before  # a replay writes nothing
     # an interrupted merge leaves rows without a commit, which readers ignore
     read_current(spark, table).limit(5).write.parquet(os.path.join(table, "rows", "version=4", "rental_group=0"))
     current = read_current(spark, table)
@@ -60,6 +60,6 @@ def test_merge_batches_keeps_latest_export_and_ignores_replays(spark):
     assert current.join(latest, ["rental_id", "exported_at"], "left_anti").count() == 0
     # an export of one rental rewrites its part alone, also over what the interrupted merge left
     one = current.orderBy("rental_id").limit(1).withColumn("exported_at", F.col("exported_at") + F.expr("INTERVAL 1 DAY"))
-    (changed,) = merge_batch(spark, table, one, 20)
+    (changed,) = merge_batch(spark, table, one, 200)
     assert os.listdir(os.path.join(table, "rows", "version=4")).count(f"rental_group={changed}") == 1
     assert read_current(spark, table).count() == latest.count()
