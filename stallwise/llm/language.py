@@ -2,7 +2,8 @@
 
 A text is cut into the longest phrases that occur in a sample of each language, found with the
 sample's suffix automaton.  The better the sample knows the text's language, the longer the
-phrases; the language that needs the fewest, relative to what it needs for its own texts, wins.
+phrases.  A phrase costs as many bits as it takes to point into the sample, so samples of any size
+compare fairly; the language whose phrases cost the least wins.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ class LanguageModel:
     languages: list[str]
     classes: np.ndarray       # code point -> letter class; 0 stands for anything that is no letter
     tables: list[np.ndarray]  # state offset + class -> next state offset, with _NEW set where a phrase begins
-    usual: np.ndarray         # phrases per character that each language needs for its own texts
+    cost: np.ndarray          # bits that a phrase of each language takes
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text needs in each language, and the number of letters and word ends read.
@@ -100,17 +101,17 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         counts, sizes = self.phrases(texts)
-        need = counts / np.maximum(sizes, 1) / self.usual[:, None]
+        need = counts * self.cost[:, None]
         best = need.argmin(0)
         rank = np.sort(need, 0)
-        lead = 1 - rank[0] / rank[1] if len(self.languages) > 1 else np.ones(len(texts))
+        lead = 1 - rank[0] / np.maximum(rank[1], 1) if len(self.languages) > 1 else np.ones(len(texts))
         known = np.array([any(map(str.isalpha, t)) for t in texts], bool) & (sizes > 0)
         return ([self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)],
                 np.where(known, np.clip(np.nan_to_num(lead), 0, 1), 0.0).tolist())
 
 
-def fit(samples: dict[str, list[str]], chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """A model from some texts per language: two thirds of ``chars`` characters build the automaton, the rest sets what is usual."""
+def fit(samples: dict[str, list[str]]) -> LanguageModel:
+    """A model from some texts per language, each language's automaton built on all of its own."""
     languages = sorted(k for k, texts in samples.items() if any(c.isalpha() for t in texts for c in t))
     joined = {k: " ".join(t.lower() for t in samples[k]) for k in languages}
     shares: dict[str, float] = {}
@@ -124,14 +125,13 @@ def fit(samples: dict[str, list[str]], chars: int = SAMPLE_CHARS) -> LanguageMod
     for k, c in enumerate(common, 1):
         classes[[ord(x) for x in (c, c.upper()) if len(x) == 1]] = k
     width = LETTERS + 2
-    model, rest = LanguageModel(languages, classes, [], np.ones(len(languages))), {}
-    size = min([2 * chars // 3, *(2 * len(t) // 3 for t in joined.values())])  # equal, or larger samples would win
-    for language, text in joined.items():
+    model = LanguageModel(languages, classes, [], np.ones(len(languages)))
+    for k, text in enumerate(joined.values()):
         read = classes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
         keep = read > 0
         keep[1:] |= read[:-1] > 0
         read = read[keep]
-        edges, _ = suffix_automaton(read[:size].tolist())
+        edges, _ = suffix_automaton(read.tolist())
         table = np.full((len(edges), width), -1, np.int32)
         for state, out in enumerate(edges):
             table[state, list(out.keys())] = [to * width for to in out.values()]
@@ -139,10 +139,7 @@ def fit(samples: dict[str, list[str]], chars: int = SAMPLE_CHARS) -> LanguageMod
         table = np.where(table < 0, start, table)
         table[:, width - 1] = 0
         model.tables.append(table.ravel())
-        rest[language] = text[size:size + chars // 3]
-    for k, language in enumerate(languages):
-        counts, sizes = model.phrases([rest[language]])
-        model.usual[k] = max(counts[k, 0] / max(sizes[0], 1), 1e-3)
+        model.cost[k] = np.log2(len(read) + width)  # a place in the sample, or a letter that is not there
     return model
 
 
@@ -175,7 +172,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang
 
     A text that is null or has no letter is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 10 MB a language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 13 MB a language
     rest = [c for c in docs.columns if c not in (lang_col, score_col)]
     text_at = rest.index(text_col)
 

@@ -246,6 +246,20 @@ def test_languages_of_odd_texts(spark):
     assert language.identify(empty(spark), model).count() == 0
 
 
+def test_languages_with_samples_of_any_size(spark):
+    """A language known from one short text takes nothing from the others, nor do these take from a small one."""
+    table = [r for r in corpus_table(spark, data_dir("sf0.01"), "documents").where("length(text) > 0 and lang is not null").orderBy("doc_id").collect()]
+    samples, tried = defaultdict(list), table[1::2]
+    for r in table[::2]:
+        samples[r.lang].append(r.text[:400])
+    samples = {k: texts[:50] for k, texts in samples.items()}
+    for small in ({"xx": ["Hello"]}, {"de": samples["de"][:2]}):  # "xx" is made up
+        found, _ = language.fit({**samples, **small}).predict([r.text for r in tried])
+        for k in samples:
+            right = [x == k for x, r in zip(found, tried) if r.lang == k]
+            assert sum(right) / len(right) > 0.97, (k, small.keys())
+
+
 def test_automaton_reads_all_substrings():
     text = [1, 2, 1, 1, 2, 2, 1, 2, 1, 3, 1, 1, 2]
     edges, _ = language.suffix_automaton(text)
