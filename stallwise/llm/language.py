@@ -143,28 +143,37 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
     return model
 
 
-def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+def even_parts(texts: list[str], chars: int) -> list[str]:
+    """Beginnings of the texts, ``chars`` characters in all: equally long but for shorter texts, whose share goes to the others."""
+    parts = []
+    for k, text in enumerate(sorted(texts, key=len)):
+        parts.append(text[:chars // (len(texts) - k)])
+        chars -= len(parts[-1])
+    return parts
+
+
+def labelled_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                      per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> dict[str, list[str]]:
-    """Up to ``per_language`` texts of each language, chosen by hash of the id, cut at ``chars`` characters in all.
+    """Parts of up to ``per_language`` different texts of each language, chosen by hash, with ``chars`` characters in all.
 
-    One pass counts the labelled rows; a second reads only rows whose hash falls below a bound that lets
-    about twice the wanted number through, so the driver receives a bounded sample.
+    One pass estimates how many different texts each language has; a second reads only texts whose hash falls
+    below a bound that lets about twice the wanted number through.  Copies share a hash and are merged
+    before they are collected, so the driver receives a bounded sample.
     """
-    from zlib import crc32
-
-    labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    draw = (F.xxhash64(F.col(id_col).cast("string"), F.lit("sample")) % (1 << 30) + (1 << 30)) / float(1 << 31)
-    counts = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
+    draw = F.xxhash64(F.col(text_col), F.lit("sample"))
+    labelled = (docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+                .select(F.col(lang_col).alias("k"), draw.alias("draw"), F.left(F.col(text_col), F.lit(chars)).alias("t")))
+    counts = {r[0]: r[1] for r in labelled.groupBy("k").agg(F.approx_count_distinct("draw")).collect()}
     wanted = F.lit(False)
     for language, n in counts.items():
-        wanted = wanted | ((F.col(lang_col) == language) & (draw < 2 * per_language / n))
-    rows = (labelled.where(wanted).select(F.col(lang_col).alias("k"), F.col(id_col).cast("string").alias("id"), F.left(F.col(text_col), F.lit(chars)).alias("t"))
-            .collect() if counts else [])
-    samples: dict[str, list[str]] = {k: [] for k in counts}
-    for r in sorted(rows, key=lambda r: (crc32(r["id"].encode()), r["id"], r["t"])):
-        if len(samples[r["k"]]) < per_language and sum(map(len, samples[r["k"]])) < chars:
-            samples[r["k"]].append(r["t"])
-    return samples
+        bound = min((2 * per_language << 64) // max(n, 1), (1 << 64) - 1) - (1 << 63)
+        wanted = wanted | ((F.col("k") == language) & (F.col("draw") <= bound))
+    rows = labelled.where(wanted).distinct().collect() if counts else []
+    texts: dict[str, dict[str, None]] = {k: {} for k in counts}
+    for r in sorted(rows, key=lambda r: (r["draw"], r["t"])):
+        if len(texts[r["k"]]) < per_language:
+            texts[r["k"]][r["t"]] = None
+    return {k: even_parts(list(own), chars) for k, own in texts.items()}
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:

@@ -260,6 +260,15 @@ def test_languages_with_samples_of_any_size(spark):
             assert sum(right) / len(right) > 0.97, (k, small.keys())
 
 
+def test_language_samples_hold_many_texts(spark):
+    """Neither a long text nor copies fill a language's sample."""
+    texts = ["so so so " * 5000, *["one text given many times " * 40] * 300, *[f"text {i} of its own " * 40 for i in range(300)]]  # made up
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)] + [(-1, "ein Text", "de"), (-2, "so " * 20_000, "de")], "doc_id long, text string, lang string")
+    samples = language.labelled_samples(table, chars=6400)
+    assert len(samples["en"]) == len(set(samples["en"])) == 64 and {len(t) for t in samples["en"]} == {100}
+    assert samples["de"] == ["ein Text", ("so " * 20_000)[:6392]]
+
+
 def test_automaton_reads_all_substrings():
     text = [1, 2, 1, 1, 2, 2, 1, 2, 1, 3, 1, 1, 2]
     edges, _ = language.suffix_automaton(text)
