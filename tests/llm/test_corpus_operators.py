@@ -381,3 +381,12 @@ def test_stages_keep_columns_of_any_name(spark):
         assert {tuple(r)[4:] for r in kept.collect()} == {tuple(names)}
         assert stage(spark, docs.where("false"), "").count() == 0
     assert [c for c in corpus_pipeline.STAGES[-1][1](spark, docs, "").columns if c in names] == names
+
+
+def test_unlabelled_documents_stay(spark):
+    """Without any labelled text, only texts without letters go."""
+    import corpus_pipeline
+
+    texts = ["the cat went out", None, "", "12 34!", "漢字", "7 é"]
+    docs = spark.createDataFrame([(i, t, None, "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 4, 5]
