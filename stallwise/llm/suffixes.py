@@ -260,19 +260,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return equal.unionByName(shared_strings(docs, compared.where("several and not repeat"), length))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` (``id, text``) with ``doc``, a number of each row's own that rises with the id.
+
+    Ids that are all different serve as they are.  Otherwise rows are sorted by id, those with one id by their text's hash.
+    """
+    if docs.groupBy("id").count().where("count > 1 or id is null").isEmpty():
+        return docs.select(F.col("id").alias("doc"), "text", "id")
+    order = ["id", "_hash", "_row"]  # the last spreads a row given very often over several tasks
+    rows = docs.withColumn("_hash", F.xxhash64("text")).withColumn("_row", F.monotonically_increasing_id())
+    return staged(rows.repartitionByRange(*order).sortWithinPartitions(*order).select(F.monotonically_increasing_id().alias("doc"), "text", "id"), "numbered")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """One row per document: ``n_bytes, n_removed, n_spans`` (removed stretches) and ``kept``, the bytes that stay.
 
     Texts are read as UTF-8 bytes, a null text as empty; cuts may fall inside a character.  Documents are
-    ordered by id, an integer; matches never cross documents.  What repeats is judged on the input.  Ids must be unique.
+    ordered by id, an integer; matches never cross documents.  What repeats is judged on the input.  Rows that share an id are documents of their own.
     """
-    slim = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    gone = repeated_spans(slim, length).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    slim = numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")))
+    gone = repeated_spans(slim.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, text, spans in zip(*batch.columns):
+            for own_id, text, spans in zip(*batch.columns):
                 raw = text.as_py().encode()
                 flips = np.zeros(len(raw) + 1, np.int32)
                 if spans.is_valid and len(spans):
@@ -283,12 +295,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 lost = np.cumsum(flips)[:-1] > 0
                 kept = np.frombuffer(raw, np.uint8)[~lost].tobytes()
                 begins = int(np.count_nonzero(lost[1:] & ~lost[:-1])) + int(len(lost) > 0 and lost[0])
-                out.append((doc.as_py(), len(raw), len(raw) - len(kept), begins, kept))
+                out.append((own_id.as_py(), len(raw), len(raw) - len(kept), begins, kept))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=[id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return slim.join(gone, "doc", "left").select("doc", "text", "spans").mapInArrow(cut, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return slim.join(gone, "doc", "left").select("id", "text", "spans").mapInArrow(cut, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:

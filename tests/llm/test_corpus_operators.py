@@ -107,6 +107,15 @@ def test_repeats_removed_as_by_brute_force(spark, docs):
     assert suffixes.remove_repeats(empty(spark)).count() == 0
 
 
+def test_repeats_in_rows_of_one_id(spark):
+    """Of a row given twice one copy keeps its text; rows of one id with different texts keep theirs."""
+    text = lambda k: " ".join(f"{k} word {i * k}" for i in range(60))
+    given = [(1, text(3)), (2, text(5)), (2, text(5)), (3, text(7)), (3, text(11)), (None, text(13)), (None, text(13)), (4, text(5))]
+    found = suffixes.remove_repeats(spark.createDataFrame(given, "doc_id long, text string").repartition(3)).collect()
+    kept = Counter((r.doc_id, r.kept.decode()) for r in found)
+    assert kept == Counter([(1, text(3)), (2, text(5)), (2, ""), (3, text(7)), (3, text(11)), (None, text(13)), (None, ""), (4, "")])
+
+
 def test_repeats_of_crowded_anchors(spark, monkeypatch, docs):
     """Anchors with many runs are solved by grouping; the result is the same."""
     usual = {tuple(r) for r in suffixes.remove_repeats(frame(spark, docs)).collect()}
