@@ -129,11 +129,11 @@ def take_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     sized = staged(word_sizes(docs, id_col, text_col, source_col), "word-sizes")
     mixed, _ = mix(sized)
-    size = sized.groupBy("id").agg(F.max("size").alias("_size"), F.count(F.lit(1)).alias("_rows"))
+    size = sized.groupBy(F.col("id").alias("_id")).agg(F.max("size").alias("_size"), F.count(F.lit(1)).alias("_rows"))
     key, times, copy = (unused(docs, name) for name in ("_taken", "_times", "_copy"))
-    copies = (mixed.groupBy("id").agg(F.sum("words").alias("_words")).join(size, "id")
+    copies = (mixed.groupBy("id").agg(F.sum("words").alias("_words")).join(size, F.col("id").eqNullSafe(F.col("_id")))
               .select(F.col("id").alias(key), F.ceil(F.col("_words") / (F.col("_size") * F.col("_rows"))).cast("int").alias(times)))
-    return (docs.join(copies, F.col(id_col) == F.col(key))
+    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col(key)))
             .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(key, times, copy))
 
 
@@ -141,7 +141,7 @@ def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each of ``documents`` a mix to target weights takes."""
     sized = staged(word_sizes(corpus_table(spark, root, "documents")), "word-sizes")
     mixed, sources = mix(sized)
-    taken = mixed.groupBy("id").agg(F.sum("words").alias("taken"))
+    taken = mixed.groupBy(F.col("id").alias("_id")).agg(F.sum("words").alias("taken"))
     per_source = sources.select(F.col("source").alias("_source"), "source_size", "target")
-    return (sized.join(per_source, F.col("source").eqNullSafe(F.col("_source"))).join(taken, "id", "left")
+    return (sized.join(per_source, F.col("source").eqNullSafe(F.col("_source"))).join(taken, F.col("id").eqNullSafe(F.col("_id")), "left")
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))

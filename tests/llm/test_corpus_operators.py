@@ -286,6 +286,13 @@ def test_mix_of_documents(spark):
     assert mixing.take_documents(empty(spark)).count() == 0
 
 
+def test_mix_counts_a_document_without_id(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a b c", "s"), (None, "d e f g", "s")], "doc_id long, text string, source string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in mixing.source_mix_job(spark, str(tmp_path)).collect()}
+    assert found[None].taken >= 4 and abs(found[1].taken + found[None].taken - found[1].target) <= 1
+
+
 def test_languages_of_held_out_texts(spark):
     root = data_dir("sf0.01")
     truth = {r.doc_id: r for r in corpus_table(spark, root, "documents").collect()}
@@ -430,11 +437,13 @@ def test_stages_keep_columns_of_any_name(spark):
     names = ["_gone", "_taken", "_times", "_copy", "_language", "_score", "id", "fp", "digest", "copies", "keep", "_id", "_text", "size"]
     texts = ["the cat and the dog went out " * 9, "a bird sang in the old tree all day long " * 7, None, "12 34"]
     kind = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` string" for n in names)
-    docs = spark.createDataFrame([(i, t, "en", None, *names) for i, t in enumerate(texts * 2)], kind)
+    nameless = (None, "nobody gave this document an id and yet it stays " * 5, "en", None, *names)
+    docs = spark.createDataFrame([*[(i, t, "en", None, *names) for i, t in enumerate(texts * 2)], nameless], kind)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns
         assert {tuple(r)[4:] for r in kept.collect()} == {tuple(names)}
+        assert nameless in {tuple(r) for r in kept.collect()}
         assert stage(spark, docs.where("false"), "").count() == 0
     assert [c for c in corpus_pipeline.STAGES[-1][1](spark, docs, "").columns if c in names] == names
 
