@@ -1,22 +1,27 @@
 """A run: one data folder, one ``as_of`` and the stored tables built from them.
 
 Jobs share the expensive derived tables (current rentals, the ledger, rental
-facts).  A run builds each of them once per Spark application, writes it to
-the shared storage folder and hands later jobs the stored copy, so no job
+facts).  Each is written to the shared storage folder with a fingerprint of the
+files it was built from.  Later jobs, also those of other Spark applications, read the
+stored copy for as long as these files and the library stay the same, so no job
 recomputes the ledger and every lineage starts at a stored table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 import threading
 from collections.abc import Callable
+from functools import cache
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.time import DEFAULT_AS_OF, HOME_TZ
-from stallwise.sources.store import table_location, write_table
-from stallwise.sources.tables import read_table
+from stallwise.sources.store import files_digest, newest, read_folders, table_location, version_path, write_table
+from stallwise.sources.tables import RAW_TABLES, read_table, table_path
 
 AS_OF_CONF = "spark.stallwise.asOf"
 HOME_TZ_CONF = "spark.stallwise.homeZone"
@@ -25,6 +30,17 @@ _RUNS: dict[tuple, "Run"] = {}
 _LOCK = threading.Lock()
 
 
+@cache
+def code_digest() -> str:
+    """Digest of the code that derives tables, so that no release reads what another one built."""
+    digest = hashlib.sha256()
+    for package in ("functions", "operators", "plans", "sources"):
+        for file in sorted(resources.files(f"stallwise.{package}").iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(file.name.encode() + file.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 class Run:
     """Inputs and stored results of one run over a data folder."""
 
@@ -35,7 +51,9 @@ class Run:
         self.as_of = as_of
         self.home_tz = home_tz
         self._raw: dict[str, DataFrame] = {}
+        self._digests: dict[str, str] = {}
         self._stored: dict[str, DataFrame] = {}
+        self._reuse = True
         self._lock = threading.RLock()
 
     @classmethod
@@ -61,27 +79,58 @@ class Run:
             self._raw[name] = read_table(self.spark, self.root, name)
         return self._raw[name]
 
+    def inputs(self, *names: str) -> str:
+        """Fingerprint of the files of raw tables; they are listed once until :meth:`forget`."""
+        for name in names:
+            if name not in self._digests:
+                self._digests[name] = files_digest(self.spark, table_path(self.root, name))
+        return " ".join(f"{name}:{self._digests[name]}" for name in sorted(names))
+
+    def _fingerprint(self, df: DataFrame) -> str:
+        """What ``df`` is computed from: raw tables by the state of their files, stored ones by name, since they never change."""
+        raw = re.compile(rf"/({'|'.join(RAW_TABLES)})\.parquet(/|$)")
+        names, files = set(), []
+        for file in df.inputFiles():
+            found = raw.search(file)
+            names.add(found[1]) if found else files.append(file)
+        parts = [code_digest(), self.inputs(*names), *sorted(files)]
+        return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+
     def stored(self, name: str, build: Callable[[], DataFrame],
                partition_by: list[str] | None = None, refresh: bool = False,
                spread_by: list[str] | None = None) -> DataFrame:
-        """The stored table ``name``, built by ``build`` and written on first use.
+        """The stored table ``name``: as an earlier run left it if nothing it is built from has changed, else built and written.
 
-        The table lives at one place for its data folder and run time, so a later
-        session replaces it there; ``refresh`` rebuilds it at once.
+        The table lives at one place for its data folder and run time; ``refresh`` rebuilds it at once.
         """
         with self._lock:
             if refresh or name not in self._stored:
-                self._stored[name] = write_table(build(), self._place(name), partition_by, spread_by)
+                df, place = build(), self._place(name)
+                inputs = self._fingerprint(df)
+                version, built_from = newest(self.spark, place)
+                if self._reuse and not refresh and built_from == inputs:
+                    self._stored[name] = read_folders(self.spark, df.schema, version_path(place, version))
+                else:
+                    self._stored[name] = write_table(df, place, partition_by, spread_by, inputs)
+            return self._stored[name]
+
+    def kept(self, name: str, bring_up_to_date: Callable[[bool], DataFrame]) -> DataFrame:
+        """A table that looks after its own storage, brought up to date on first use; the argument says whether to rebuild it whole."""
+        with self._lock:
+            if name not in self._stored:
+                self._stored[name] = bring_up_to_date(not self._reuse)
             return self._stored[name]
 
     def is_stored(self, name: str) -> bool:
         return name in self._stored
 
     def forget(self) -> None:
-        """Read raw tables anew and rebuild each stored table when it is next asked for."""
+        """Read raw tables anew and rebuild each stored table when it is next asked for, whether its inputs changed or not."""
         with self._lock:
             self._raw.clear()
+            self._digests.clear()
             self._stored.clear()
+            self._reuse = False
 
     def _place(self, name: str) -> str:
         return table_location(self.spark, name, self.root.rstrip("/"), self.as_of, self.home_tz)

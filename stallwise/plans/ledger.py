@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from stallwise.functions import time as T
 from stallwise.operators.sequence import sequence_number
-from stallwise.plans.context import Run
+from stallwise.plans.context import Run, code_digest
+from stallwise.plans.upkeep import CatchUp, catch_up
 
 # Fee item types summed per rental; the first is the rental's own price item.
 FEE_TYPES = ("rental", "reservation_fee", "blanket_fee", "oversize_fee", "airport_fee", "airport_tax")
@@ -266,12 +267,29 @@ def rental_ledger(current: DataFrame, spots: DataFrame, cities: DataFrame, fx_da
     )
 
 
+def catch_up_ledger(location: str, exports: DataFrame, spots: DataFrame, cities: DataFrame, fx_daily: DataFrame,
+                    inputs: str = "", whole: bool = False) -> CatchUp:
+    """Take new rental exports into the ledger stored at ``location``, partitioned by UTC creation date."""
+    places = spots.select(F.xxhash64("parking_spot_id", "city_id").alias("h")).unionByName(
+        cities.select(F.xxhash64("city_id", "currency_type", "timezone").alias("h")))
+    digest = places.agg(F.sum(F.col("h").cast("decimal(38,0)"))).first()[0]
+    return catch_up(location, exports, lambda rows: rental_ledger(current_rentals_table(rows), spots, cities, fx_daily), fx_daily,
+                    f"{code_digest()} {digest}", inputs, whole)
+
+
+def _caught_up(run: Run, whole: bool = False) -> CatchUp:
+    inputs = f"{run.as_of} {run.inputs('rentals', 'spots', 'cities', 'fx_quotes')}"
+    return catch_up_ledger(run.location("rental_ledger"), run.raw("rentals"), run.raw("spots"), run.raw("cities"), fx_daily_rates_of(run), inputs, whole)
+
+
 def rental_ledger_of(run: Run) -> DataFrame:
-    """The stored ledger, partitioned by its UTC creation date; a busy day is written by several tasks."""
-    def build():
-        return rental_ledger(current_rentals_of(run), run.raw("spots"), run.raw("cities"),
-                             fx_daily_rates_of(run))
-    return run.stored("rental_ledger", build, partition_by=["created_date"], spread_by=["ledger_id"])
+    """The stored ledger with all exports taken in; one ledger serves all run times."""
+    return run.kept("rental_ledger", lambda whole: _caught_up(run, whole).ledger)
+
+
+def ledger_catch_up_job(spark: SparkSession, root: str) -> DataFrame:
+    """Take the exports that arrived since the last run into the stored ledger; report the days this touched."""
+    return _caught_up(Run.of(spark, root)).days
 
 
 def rental_ledger_job(spark: SparkSession, root: str) -> DataFrame:

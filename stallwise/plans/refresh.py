@@ -29,17 +29,11 @@ def ledger_refresh(run: Run) -> DataFrame:
     Every other stored table of the run is rebuilt when it is next read.
     """
     run.forget()
-    builds = [
-        ("fx_daily_rates", lambda: ledger.fx_daily_rates(run.raw("fx_quotes"), run.as_of), None),
-        ("rental_fee_summary", lambda: ledger.rental_fee_summary(ledger.current_rentals_of(run)), None),
-        ("rental_ledger", lambda: ledger.rental_ledger(ledger.current_rentals_of(run), run.raw("spots"),
-                                                       run.raw("cities"), ledger.fx_daily_rates_of(run)),
-         ["created_date"]),
-        ("rental_facts", lambda: ledger.rental_facts(ledger.current_rentals_of(run)), None),
-    ]
     stored = [
-        (name, run.stored(name, build, partition_by, refresh=True, spread_by=["ledger_id"] if partition_by else None))
-        for name, build, partition_by in builds
+        ("fx_daily_rates", ledger.fx_daily_rates_of(run)),
+        ("rental_fee_summary", ledger.rental_fee_summary_of(run)),
+        ("rental_ledger", ledger.rental_ledger_of(run)),
+        ("rental_facts", ledger.rental_facts_of(run)),
     ]
     visible = {"rental_ledger": ledger.LEDGER_COLUMNS, "rental_facts": ledger.FACT_COLUMNS}
     return _counts([(name, df.select(*visible.get(name, df.columns))) for name, df in stored])
@@ -150,14 +144,16 @@ MODEL_JOBS = [
 def full_model_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every model and report in dependency order and store each under its name.
 
-    Tables are written to ``<run folder>/<name>``; a rerun replaces each whole.
+    Tables that other jobs share are stored by them; the others are written to ``<run folder>/<name>``.
+    A rerun replaces each whole.
     """
     run = Run.of(spark, root)
     run.forget()
     base = run.location("models")
     stored = []
     for name, job in MODEL_JOBS:
-        stored.append((name, write_table(job(spark, root), f"{base}/{name}")))
+        rows = job(spark, root)
+        stored.append((name, rows if run.is_stored(name) else write_table(rows, f"{base}/{name}")))
     return _counts(stored)
 
 

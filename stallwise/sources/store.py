@@ -4,12 +4,16 @@ The storage folder is the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), so stored tables survive the loss of any executor
 and cut long lineages.  Only a local-mode session without that setting gets a
 private folder of its own, as tests do.
+
+Of the versions that one run writes, the last two stay: readers of the one before the newest
+can finish.  Nothing that another run wrote is ever removed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +52,60 @@ def table_location(spark: SparkSession, name: str, *scope: object) -> str:
     return f"{storage_root(spark)}/stallwise/{key}/{name}"
 
 
-def latest_version(spark: SparkSession, location: str) -> int:
-    """Number of the newest committed version of a stored table, 0 if there is none."""
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Digest of name, size and time of every file under ``path``, which changes whenever one of them does.
+
+    Spark lists the files; it opens none.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "/".join(map(str, files.agg(F.count(F.lit(1)), F.sum(state)).first()))
+
+
+#: What this process wrote, by table: folders of whole versions, version numbers of parts, and folders of the parts replaced last.
+_VERSIONS: dict[str, list[str]] = {}
+_PART_VERSIONS: dict[str, set[int]] = {}
+_REPLACED: dict[str, list[str]] = {}
+
+
+def _remove(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that this process wrote."""
+    context = spark.sparkContext
+    for folder in folders:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def newest(spark: SparkSession, location: str) -> tuple[int, str]:
+    """Number of the newest committed version of a stored table (0 if there is none), and what it was built from."""
     try:
         markers = spark.read.schema("value STRING").text(f"{location}/_commits")
     except AnalysisException:
-        return 0
-    return markers.agg(F.max(F.col("value").cast("int"))).first()[0] or 0
+        return 0, ""
+    fields = F.split("value", " ")
+    last = markers.agg(F.max(F.struct(fields[0].cast("int").alias("version"), F.get(fields, F.lit(1)).alias("inputs"))).alias("last")).first()["last"]
+    return (last["version"], last["inputs"] or "") if last else (0, "")
+
+
+def latest_version(spark: SparkSession, location: str) -> int:
+    """Number of the newest committed version of a stored table, 0 if there is none."""
+    return newest(spark, location)[0]
+
+
+def read_folders(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """The Parquet table at ``path``, whose many folders are listed by as many tasks as the cluster runs at once."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.schema(schema).parquet(path)
+    finally:
+        spark.conf.set(name, usual)
+
+
+def by_folder(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` in ranges of ``order``, one for each shuffle partition: many small folders are then written side by side."""
+    return df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
 
 
 def version_path(location: str, version: int) -> str:
@@ -62,38 +113,54 @@ def version_path(location: str, version: int) -> str:
 
 
 def write_table(df: DataFrame, location: str, partition_by: list[str] | None = None,
-                spread_by: list[str] | None = None) -> DataFrame:
+                spread_by: list[str] | None = None, inputs: str = "") -> DataFrame:
     """Write ``df`` whole as the next version of the table at ``location``, commit it, and read it back.
 
     Readers take the newest committed version, so a stop during the write
     leaves the table as it was, and a rerun replaces what the stop left.
     Rows are range-partitioned and sorted on ``partition_by``, which also names folders, then
     ``spread_by``: few files per folder, a large folder shared by several tasks, and
-    narrow value ranges in each file, so that readers skip files.
+    narrow value ranges in each file, so that readers skip files.  ``inputs`` is kept with the
+    version and says what it was built from.
     """
     spark = df.sparkSession
     version = latest_version(spark, location) + 1
     order = [*(partition_by or []), *(spread_by or [])]
     if order:
-        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        df = (by_folder(df, order) if partition_by else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(location, version))
-    spark.createDataFrame([(str(version),)], "value STRING").coalesce(1).write.mode("append").text(f"{location}/_commits")
-    return spark.read.schema(df.schema).parquet(version_path(location, version))
+    path = version_path(location, version)
+    writer.parquet(path)
+    spark.createDataFrame([(f"{version} {inputs}".strip(),)], "value STRING").coalesce(1).write.mode("append").text(f"{location}/_commits")
+    own = _VERSIONS.setdefault(location, [])
+    own.append(path)
+    _remove(spark, own[:-2])
+    del own[:-2]
+    return read_folders(spark, df.schema, path)
+
+
+PART_COMMITS = "part STRING, version INT, note STRING"
+
 
+class Parts(NamedTuple):
+    """Commits of a table kept in parts: the version of each part, the last version, and the note that came with it."""
 
-PART_COMMITS = "part STRING, version INT"
+    versions: dict[str, int]
+    last: int
+    note: str | None
 
 
-def _committed_parts(spark: SparkSession, location: str) -> dict[str, int]:
-    """The newest committed version of each part: one entry a part, however many rows it has."""
+def committed_parts(spark: SparkSession, location: str) -> Parts:
+    """The newest commit of each part: one entry a part, however many rows it has."""
     try:
         commits = spark.read.schema(PART_COMMITS).json(f"{location}/_parts")
     except AnalysisException:
-        return {}
-    return {r["part"]: r["version"] for r in commits.groupBy("part").agg(F.max("version").alias("version")).collect()}
+        return Parts({}, 0, None)
+    found = commits.groupBy("part").agg(F.max("version").alias("version"), F.max_by("note", "version").alias("note")).collect()
+    return Parts({r["part"]: r["version"] for r in found if r["part"] is not None}, max((r["version"] for r in found), default=0),
+                 next((r["note"] for r in found if r["part"] is None), None))
 
 
 def read_parts(spark: SparkSession, location: str, schema: StructType, part: str) -> DataFrame:
@@ -101,23 +168,42 @@ def read_parts(spark: SparkSession, location: str, schema: StructType, part: str
 
     Parts are chosen by folder name, so replaced rows are never opened.
     """
-    current = [f"{version}/{value}" for value, version in _committed_parts(spark, location).items()]
+    current = [f"{version}/{value}" for value, version in committed_parts(spark, location).versions.items()]
     if not current:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(StructType([*schema.fields, StructField("version", IntegerType())])).parquet(f"{location}/rows")
-    return rows.where(F.concat_ws("/", "version", F.col(part).cast("string")).isin(current)).select(*schema.names)
+    rows = read_folders(spark, StructType([*schema.fields, StructField("version", IntegerType())]), f"{location}/rows")
+    name = F.coalesce(F.col(part).cast("string"), F.lit(""))
+    return rows.where(F.concat_ws("/", "version", name).isin(current)).select(*schema.names)
 
 
-def replace_parts(df: DataFrame, location: str, part: str, values: list) -> DataFrame:
+def replace_parts(df: DataFrame, location: str, part: str, values: list | None, order: list[str] | None = None,
+                  note: str | None = None) -> DataFrame:
     """Replace the rows whose column ``part`` is one of ``values`` in the table at ``location``; return the whole table.
 
-    Other parts stay as they are, and a value without rows becomes empty.  New rows are written
-    under a new version, then one small file commits that version for all its values, so a stop
-    leaves the table as it was.
+    Other parts stay as they are, and a value without rows becomes empty; None among the values stands for
+    rows without one, and None in place of them for all.  New rows, spread and sorted by ``order``, are
+    written under a new version, then one small file commits that version for all its values together
+    with ``note``, so a stop leaves the table as it was.
     """
     spark = df.sparkSession
-    version = max(_committed_parts(spark, location).values(), default=0) + 1
-    df.repartitionByRange(*df.columns[:2]).write.mode("overwrite").partitionBy(part).parquet(f"{location}/rows/version={version}")
-    commits = spark.createDataFrame([(str(v), version) for v in values], PART_COMMITS)
-    commits.coalesce(1).write.mode("append").json(f"{location}/_parts")
+    before = committed_parts(spark, location)
+    version = before.last + 1
+    folder = f"{location}/rows/version={version}"
+    if values is None or values:
+        order = order or df.columns[:2]
+        by_folder(df, order).sortWithinPartitions(part, *order).write.mode("overwrite").partitionBy(part).parquet(folder)
+    if values is None:
+        written = read_folders(spark, df.select(part).schema, folder).select(F.col(part).cast("string")).distinct()
+        names = sorted({*before.versions, *(r[0] or "" for r in written.collect())})
+    else:
+        names = ["" if v is None else str(v) for v in values]
+    commits = [(name, version, None) for name in names] + ([(None, version, note)] if note is not None else [])
+    spark.createDataFrame(commits, PART_COMMITS).coalesce(1).write.mode("append").json(f"{location}/_parts")
+
+    # What the replacement before this one made useless goes, as far as this process wrote it.
+    own = _PART_VERSIONS.setdefault(location, set())
+    _remove(spark, _REPLACED.pop(location, []))
+    _REPLACED[location] = [f"{location}/rows/version={before.versions[name]}/{part}={name or '__HIVE_DEFAULT_PARTITION__'}"
+                           for name in names if before.versions.get(name) in own]
+    own.add(version)
     return read_parts(spark, location, df.schema, part)
