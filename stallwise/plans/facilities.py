@@ -705,8 +705,8 @@ def has_transient_rates_job(spark: SparkSession, root: str) -> DataFrame:
     return has_transient_rates(Run.of(spark, root).raw("spots"))
 
 
-def has_event_rates(spots: DataFrame, venue_events: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Facilities with an enabled event rule for a venue or for a catalog event after ``as_of``."""
+def has_event_rates(spots: DataFrame, venue_events: DataFrame, tiers: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Facilities with an enabled event rule for a venue or for a catalog event after ``as_of``, or with undeleted tiered event prices."""
     rules = spots.select("parking_spot_id", F.explode("event_rules").alias("r")).filter(
         F.col("r.rule_status") == F.lit("enabled")
     )
@@ -715,13 +715,18 @@ def has_event_rates(spots: DataFrame, venue_events: DataFrame, as_of: dt.datetim
         F.col("event_id").alias("_event_id")
     )
     by_event = rules.join(upcoming, F.col("r.event_id") == F.col("_event_id"), "left_semi").select("parking_spot_id")
-    return by_venue.unionByName(by_event).distinct()
+    priced = tiers.filter(~F.col("deleted")).select(F.col("facility_id").alias("parking_spot_id"))
+    by_tier = spots.select("parking_spot_id").join(priced, "parking_spot_id", "left_semi")
+    return by_venue.unionByName(by_event).unionByName(by_tier).distinct()
+
+
+def has_event_rates_of(run: Run) -> DataFrame:
+    return has_event_rates(run.raw("spots"), run.raw("venue_events"), run.raw("tiered_event_rates"), run.as_of)
 
 
 def has_event_rates_job(spark: SparkSession, root: str) -> DataFrame:
     """Facilities selling event parking."""
-    run = Run.of(spark, root)
-    return has_event_rates(run.raw("spots"), run.raw("venue_events"), run.as_of)
+    return has_event_rates_of(Run.of(spark, root))
 
 
 def live_rate_count(spots: DataFrame, as_of: dt.datetime, home_tz: str) -> DataFrame:

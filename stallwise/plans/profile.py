@@ -61,7 +61,7 @@ def facility_facts(run: Run) -> DataFrame:
         _flag(M.has_monthly_inventory(monthly), "has_monthly_inventory"),
         _flag(M.has_monthly_rates(spots), "has_monthly_rates"),
         _flag(M.has_transient_rates(spots), "has_transient_rates"),
-        _flag(M.has_event_rates(spots, run.raw("venue_events"), run.as_of), "has_event_rates"),
+        _flag(M.has_event_rates_of(run), "has_event_rates"),
         M.live_rate_count(spots, run.as_of, run.home_tz),
         M.primary_address(spots).drop("address_id").withColumnRenamed("city", "city_address"),
         M.first_last_sale(lf),

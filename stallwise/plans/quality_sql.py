@@ -26,10 +26,10 @@ GROUP BY 2
 
 
 def _null_counts() -> str:
-    from stallwise.sources.tables import RAW_TABLES, SCHEMAS
+    from stallwise.sources.tables import CHECKED_TABLES, SCHEMAS
 
     parts = []
-    for table in RAW_TABLES:
+    for table in CHECKED_TABLES:
         depth, name, cols = 0, "", []
         for ch in SCHEMAS[table] + ",":
             if ch in "<(":
@@ -51,10 +51,10 @@ NULL_COUNT_CHECK_SQL = _null_counts()
 
 
 def _key_checks() -> str:
-    from stallwise.sources.tables import RAW_TABLES, SCHEMAS
+    from stallwise.sources.tables import CHECKED_TABLES, SCHEMAS
 
     parts = []
-    for table in RAW_TABLES:
+    for table in CHECKED_TABLES:
         key = SCHEMAS[table].split(" ")[0]
         parts.append(
             f"SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS key_value, count(*) AS occurrences, "

@@ -68,6 +68,7 @@ MODEL_JOBS = [
     ("status_daily", history.status_daily_job),
     ("event_inventory", events.event_inventory_job),
     ("event_outlook", events.event_outlook_job),
+    ("deleted_event_bookings", events.deleted_event_bookings_job),
     ("latest_supply_task", history.latest_supply_task_job),
     ("first_on_sale", history.first_on_sale_job),
     ("ever_integrated", history.ever_integrated_job),

@@ -102,9 +102,12 @@ SCHEMAS: dict[str, str] = {
         "revision_id BIGINT, object_id BIGINT, content_type_id INT, created TIMESTAMP_NTZ, "
         "serialized_data STRING"
     ),
+    "tiered_event_rates": f"tier_id BIGINT, rate_key_id BIGINT, facility_id BIGINT, price {MONEY}, deleted BOOLEAN",
 }
 
 RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+#: Tables that the data-quality checks cover: all but the tiered prices, which are a list kept by hand.
+CHECKED_TABLES = tuple(name for name in RAW_TABLES if name != "tiered_event_rates")
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:

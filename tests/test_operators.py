@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,8 @@ from stallwise.operators.intervals import expand_intervals, interval_join
 from stallwise.operators.radius import radius_join
 from stallwise.operators.ranking import latest_with_ties, ranked_pivot, top_by_count
 from stallwise.operators.runs import contiguous_runs
-from stallwise.operators.sequence import sequence_number
+from stallwise.operators.sequence import numbered_rows, sequence_number
+from stallwise.operators.skew import skewed_join
 
 
 def _km(a, b):
@@ -185,3 +187,29 @@ def test_exact_long_and_audit_fields(spark):
     rows = df.select(exact_long(F.col("ref")).alias("id"), audit_fields(F.col("doc"))["status"].alias("s")).collect()
     assert [r.id for r in rows] == [12345, None, 77, None, None, None]
     assert [r.s for r in rows] == ["on_sales_allowed", None, None, None, None, None]
+
+
+def test_skewed_join_spreads_the_heavy_key(spark):
+    """One key holds a third of all rows; the result is the plain join's."""
+    left = spark.range(9_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 = 1 THEN NULL ELSE id % 400 END AS k")
+    right = left.groupBy("k").agg(F.max("id").alias("top")).where("k IS NULL OR k % 5 != 0")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")
+    try:
+        for how in ("inner", "left"):
+            want = sorted(map(repr, left.join(right, "k", how).select("id", "k", "top").collect()))
+            assert sorted(map(repr, skewed_join(left, right, ["k"], how).select("id", "k", "top").collect())) == want
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        tasks = skewed_join(left, right, ["k"]).where("k = 7").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset(joined)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tasks > 1
+
+
+@pytest.mark.parametrize("rows", [0, 1, 5_000])
+def test_rows_numbered_in_ranges(spark, rows):
+    df = spark.range(rows).selectExpr("struct(if(id % 3 = 0, null, id % 7) AS a, -id AS b) AS at")
+    order = lambda r: (r["at"]["a"] is not None, r["at"]["a"] or 0, r["at"]["b"])
+    found = sorted(numbered_rows(df, "at", "n", rows_per_task=300).collect(), key=order)
+    assert [r["n"] for r in found] == list(range(1, rows + 1))
