@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.plans import demand, events, facilities, history, ledger, pacing, pricing, profile, proximity, quality, renters, reports
+from stallwise.plans import accounts, demand, events, facilities, forecast, history, ledger, pacing, pricing, profile, proximity, quality, renters, reports
 from stallwise.plans.context import Run
 from stallwise.sources.store import write_table
 
@@ -109,6 +109,8 @@ MODEL_JOBS = [
     ("competitive_rates", pricing.competitive_rates_job),
     ("rate_ladder", pricing.rate_ladder_job),
     ("market_growth", pricing.market_growth_job),
+    ("online_pricing", pricing.online_pricing_job),
+    ("demand_forecast", forecast.demand_forecast_job),
     ("price_experiment", pricing.price_experiment_job),
     ("renter_ltv", renters.renter_ltv_job),
     ("renter_latest_rental", renters.renter_latest_rental_job),
@@ -135,6 +137,7 @@ MODEL_JOBS = [
     ("facility_mtd", reports.facility_mtd_job),
     ("portfolio_mtd_totals", reports.portfolio_mtd_totals_job),
     ("portfolio_mtd", reports.portfolio_mtd_job),
+    ("account_summary", accounts.account_summary_job),
     ("utilization_grid", reports.utilization_grid_job),
     ("supply_alerts", reports.supply_alerts_job),
     ("unmet_demand", demand.unmet_demand_job),

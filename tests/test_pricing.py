@@ -1,12 +1,16 @@
 """Prices, growth, matching and pivots on small hand-made tables with results worked out by hand."""
 
 import datetime as dt
+from collections import Counter
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
-from stallwise.plans import events, pricing, reports
+from stallwise.plans import events, forecast, pricing, reports
 from stallwise.plans.context import AS_OF_CONF, Run
+from stallwise.plans.ledger import current_rentals_of
 
 AS_OF = dt.datetime(2026, 6, 10, 17)
 MAY = dt.datetime(2026, 5, 20)
@@ -27,18 +31,20 @@ def test_cheap_neighbours_set_the_price(spark):
     facts = spark.createDataFrame([(i, False, "Commuting", 12.0) for i, *_ in rentals],
                                   "rental_id LONG, is_event_rate_rental BOOLEAN, rental_segment STRING, rental_length_hours DOUBLE")
     segments = spark.createDataFrame([(i, g) for i, _, _, g in rentals], "rental_id LONG, rate_segment STRING")
-    found = {r.rate_segment: r for r in pricing.competitive_rates(neighbors, opportunities, recent, facts, segments, AS_OF).collect()}
-    r = found["12 Hrs"]
-    assert (r.average_price_origin, r.average_price_0_25_mile_comp, r.total_gmv_0_25_mile_comp, r.parking_spot_count_0_25_mile) == (20, 10, 600, 4)
-    assert (r.total_gmv_1_mile_comp, r.parking_spot_count_1_mile) == (640, 5) and r.average_price_1_mile_comp == pytest.approx(640 / 61)
-    assert (r.price, r.selected_distance) == (10, "0.25-mile")
-    assert (found["24 Hrs"].price, found["24 Hrs"].selected_distance) == (30, "NONE")
+    sales = pricing.segment_sales(recent, facts, segments, AS_OF)
+    rates = pricing.competitive_rates(neighbors, opportunities, sales)
+    found = {(r.rate_segment, r.radius_miles): r for r in rates.collect()}
+    near, far = found["12 Hrs", 0.25], found["12 Hrs", 1.0]
+    assert (near.average_price_origin, near.average_price_competitors, near.revenue_competitors, near.competitors) == (20, 10, 600, 4)
+    assert (far.revenue_competitors, far.competitors) == (640, 5) and far.average_price_competitors == pytest.approx(640 / 61)
+    assert found["24 Hrs", 0.5].competitors == 0 and len(found) == 6
+    chosen = {r.rate_segment: tuple(r)[2:] for r in pricing.suggested_prices(rates).collect()}
+    assert chosen == {"12 Hrs": (20, 10, "0.25-mile"), "24 Hrs": (60, 60, "NONE")}  # 30 for twelve hours
 
 
 def test_ladder_keeps_longer_stays_dearer(spark):
     prices = {"Commuter": 10.0, "12 Hrs": 8.0, "24 Hrs": 30.0, "6 Hrs": 5.0, "3 Hrs": 6.0, "Weekend (24 hrs)": 9.0}
-    rates = spark.createDataFrame([("A", s, s, p) for s, p in prices.items()],
-                                  "origin_opportunity_id STRING, rate_segment STRING, full_rate_segment STRING, price DOUBLE")
+    rates = spark.createDataFrame([("A", s, p) for s, p in prices.items()], "origin_opportunity_id STRING, rate_segment STRING, suggested_price DOUBLE")
     found = {r.rate_segment: (r.unadjusted_price, r.adjusted_price) for r in pricing.rate_ladder(rates).collect()}
     want = {"Commuter": 10, "12 Hrs": 10.5, "24 Hrs": 12.6, "6 Hrs": 8.4, "3 Hrs": 6, "Weekend (24 hrs)": None}  # its anchor has no price
     for segment, adjusted in want.items():
@@ -79,6 +85,64 @@ def test_partner_listings_match_by_id_then_venue_then_title(spark, missing_id):
                      12: none if missing_id else (2, events.MATCH_TITLE), 13: none}
 
 
+def test_price_sheet_has_every_segment(spark):
+    opportunities = spark.createDataFrame([("a", " 1 ", False, "m", "n"), ("b", "2", False, "m", None), ("c", "1", True, "m", None), ("d", "TBD", False, "m", None)],
+                                          "opportunity_id STRING, spot_ref STRING, is_deleted BOOLEAN, market STRING, neighborhood STRING")
+    spots = spark.createDataFrame([(1, "on_sales_allowed"), (2, "off_sale")], "parking_spot_id LONG, status STRING")
+    prices = spark.createDataFrame([("a", "3 Hrs", 8.0, 6.0, "1-mile"), ("a", "6 Hrs", None, 9.0, "NONE")],
+                                   "origin_opportunity_id STRING, rate_segment STRING, average_price_origin DOUBLE, suggested_price DOUBLE, selected_distance STRING")
+    growth = spark.createDataFrame([("a", 0.05)], "opportunity_id STRING, market_upper_average DOUBLE")
+    tasks = spark.createDataFrame([("a", "Rate Review", "Open"), ("a", "Rate Review", "Open"), ("a", "Rate Review", "Closed")], "opportunity_id STRING, task_type STRING, status STRING")
+    ladder = prices.select("origin_opportunity_id", "rate_segment", F.lit(6.0).alias("adjusted_price"))
+    found = {r.rate_segment: r for r in pricing.online_pricing(opportunities, spots, prices, ladder, growth, tasks).collect()}
+    assert set(found) == set(pricing.RATE_SEGMENTS) and {(r.opportunity_id, r.parking_spot_id, r.market_growth, r.open_rate_reviews) for r in found.values()} == {("a", 1, 0.05, 2)}
+    assert tuple(found["3 Hrs"])[5:9] == (8.0, "1-mile", 6.0, -0.25) and tuple(found["6 Hrs"])[5:9] == (None, "NONE", 6.0, None)
+    assert tuple(found["Commuter"])[5:9] == (None, None, None, None)
+
+
+def test_searches_by_arm_with_conversions(spark):
+    """Made-up searches: one logged twice, one converted under another case of its id, one too early, one outside the experiment."""
+    at = lambda day, hour=10: dt.datetime(2026, 5, day, hour, 20)
+    rows = [("s1", 1, "app", "TRANSIENT", 900, "7", at(18), at(18, 12)), ("s1", 1, "app", "TRANSIENT", 900, "7", at(18), at(18, 12)),
+            ("s2", 1, "app", "TRANSIENT", 1100, "7", at(18), at(18, 13)), ("s3", 1, "app", "TRANSIENT", 500, None, at(23), None),
+            ("s4", 2, "app", "TRANSIENT", 500, "7", at(18), at(18, 12)), ("s5", 1, "app", "MONTHLY", 500, "7", at(18), at(18, 12)),
+            ("s6", 1, "app", "transient", 500, "7", at(18), at(18, 12))]
+    searches = spark.createDataFrame([(*r, at(17), at(17)) for r in rows] + [("s7", *rows[0][1:], dt.datetime(2026, 3, 31), at(17))],
+                                     "search_uuid STRING, facility_id LONG, source STRING, search_type STRING, price_cents LONG, rule_group_id STRING, "
+                                     "requested_starts TIMESTAMP_NTZ, requested_ends TIMESTAMP_NTZ, occurred_utc TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ")
+    spots = spark.createDataFrame([(1, 7, "Garage"), (2, None, "Other")], "parking_spot_id LONG, experiment_rule_group_id LONG, title STRING")
+    rentals = spark.createDataFrame([(1, "S1", 1, Decimal(12), "valid", "success"), (2, "s2", 1, Decimal(9), "valid", "failed"), (3, "s2", 2, Decimal(9), "valid", "success")],
+                                    "rental_id LONG, search_id STRING, parking_spot_id LONG, price DECIMAL(18,2), reservation_status STRING, payment_status STRING")
+    experiment = pricing.price_experiment(searches, spots, rentals)
+    start = lambda day: dt.datetime(2026, 5, day, 10)
+    assert {tuple(r) for r in experiment.collect()} == {
+        (start(18), "app", "Experiment", "<= 3 hours", 1, 10.0, Decimal(12), 2, 1), (start(23), "app", "Control", ">= 25 hours", 1, 5.0, Decimal(0), 1, 0)}
+    zone = "America/Chicago"
+    got = lambda df: {tuple(r) for r in df.collect()}
+    assert got(reports.daily_search_demand(experiment, AS_OF, zone)) == {(1, dt.date(2026, 5, 18), 2), (1, dt.date(2026, 5, 23), 1)}
+    assert got(reports.experiment_split(experiment, AS_OF, zone)) == {(1, "Experiment", 2)}  # the other arm searched for a Saturday
+    assert got(reports.experiment_facilities(experiment, spots, AS_OF, zone)) == {("Garage", 1, "7")}
+    assert got(reports.search_hours(experiment, AS_OF, zone, weekend=False)) == {(1, 10, 2)}
+    assert got(reports.search_hours(experiment, AS_OF, zone, weekend=True)) == {(1, 10, 1)}
+
+
+def test_forecast_beats_weekday_means_and_ignores_the_future(spark):
+    run = Run.of(spark, data_dir("sf0.01"))
+    current, spots = current_rentals_of(run), run.raw("spots")
+    found = {(r.parking_spot_id, r.day): (r.predicted_rentals, r.actual_rentals) for r in forecast.demand_forecast(current, spots, run.as_of).collect()}
+    assert len(found) == 28 * spots.where("status = 'on_sales_allowed'").count()
+    cut = dt.datetime(2026, 5, 11)
+    counts = Counter()
+    for r in current.where("reservation_status = 'valid' AND rule_type_title IS DISTINCT FROM 'monthly'").select("parking_spot_id", "starts", "created").collect():
+        counts[r.parking_spot_id, r.starts.date(), r.created < cut] += 1
+    plain = lambda spot, day: sum(counts[spot, cut.date() + dt.timedelta(days=day.weekday() - 7 * w), True] for w in range(1, 9)) / 8
+    assert all(actual == counts[spot, day, True] + counts[spot, day, False] for (spot, day), (_, actual) in found.items())
+    error = sum((p - a) ** 2 for p, a in found.values())
+    assert error < 0.95 * sum((plain(spot, day) - a) ** 2 for (spot, day), (_, a) in found.items())
+    past = forecast.demand_forecast(current.where(F.col("created") < F.lit("2026-05-11").cast("timestamp_ntz")), spots, run.as_of)
+    assert {(r.parking_spot_id, r.day): r.predicted_rentals for r in past.collect()} == {k: p for k, (p, _) in found.items()}
+
+
 def test_search_pivot_ranks_by_the_first_arm_and_trims_on_request(spark):
     noon = dt.datetime(2026, 5, 20, 12)
     cells = [(1, "Experiment", 5), (1, "Control", 90), (2, "Experiment", 7), (3, "Control", 50)]
