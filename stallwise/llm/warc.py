@@ -34,23 +34,26 @@ def base32_sha1(text: Column) -> Column:
 
 
 def resolve_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``records`` (``page_id, payload_digest, payload_bytes``, more) with ``record_type`` and ``refers_to``.
+    """``records`` (``page_id, payload_digest, payload_bytes, payload_sha256``, more) with ``record_type`` and ``refers_to``.
 
     Headers alone are shuffled by digest to find each payload's original, the record with the largest id.
-    Only originals of several records are joined back.  Payloads under ``min_bytes`` are always kept.
+    Only originals of several records are joined back.  Payloads under ``min_bytes`` are always kept, and so
+    are those of which no record has an id.  Rows that repeat the original's id stay responses.  A second digest,
+    ``payload_sha256``, tells apart payloads made to share their SHA-1.
     """
-    originals = (records.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest", "payload_bytes")
+    same = ["payload_digest", "payload_bytes", "payload_sha256"]
+    originals = (records.where(F.col("payload_bytes") >= min_bytes).groupBy(*same)
                  .agg(F.max("page_id").alias("_original"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
-    joined = records.join(originals, ["payload_digest", "payload_bytes"], "left")
-    again = F.col("_original") != F.col("page_id")
+    joined = records.join(originals, same, "left").drop("payload_sha256")
+    again = F.col("_original").isNotNull() & ~F.col("_original").eqNullSafe(F.col("page_id"))
     return joined.withColumn("record_type", F.when(again, "revisit").otherwise("response")).withColumn("refers_to", F.when(again, F.col("_original"))).drop("_original")
 
 
 def record_text(record: dict[str, Column]) -> Column:
-    """One WARC record of a page, with fresh headers; a revisit has no payload."""
+    """One WARC record of a page, with fresh headers; a revisit has no payload, and a page without id a record id without number."""
     revisit = record["record_type"] == "revisit"
     line = lambda name, *value: F.concat(F.lit(f"{name}: "), *value, F.lit(CRLF))
-    number = lambda c: c.cast("string")
+    number = lambda c: F.coalesce(c.cast("string"), F.lit(""))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}"), line("Content-Type", F.lit("text/html; charset=utf-8")),
                     line("Content-Length", number(record["payload_bytes"])), F.lit(CRLF))
     block = F.concat(http, F.when(revisit, "").otherwise(record["payload"]))
@@ -71,7 +74,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """
     payload = F.coalesce("html", F.lit(""))
     records = resolve_revisits(pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("payload_digest"),
-                                            F.octet_length(payload).cast("long").alias("payload_bytes")), min_bytes)
+                                            F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_sha256")), min_bytes)
     text = record_text({c: F.col(c) for c in records.columns})
     # Two line ends close a WARC record, so Spark's text files with that separator are archives.
     (records.select(text.alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip")
@@ -93,7 +96,7 @@ def parse_archive(file: BinaryIO) -> Iterator[dict]:
         block.readline()
         http, payload = _headers(block), block.read()
         revisit = head["WARC-Type"] == "revisit"
-        number = lambda name: int(head[name].removeprefix(f"<{ID}").removesuffix(">"))
+        number = lambda name: int(digits) if (digits := head[name].removeprefix(f"<{ID}").removesuffix(">")) else None
         yield {"page_id": number("WARC-Record-ID"), "url": head["WARC-Target-URI"], "record_type": head["WARC-Type"],
                "refers_to": number("WARC-Refers-To") if revisit else None,
                "payload_bytes": int(http["Content-Length"]) if revisit else len(payload),
