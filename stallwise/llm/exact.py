@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallwise.llm.staging import corpus_table
@@ -42,7 +42,8 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Every row with its group of equal texts: ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Groups are found by :func:`distinct_texts`.  Only groups of two or more are joined
-    back, on digest and length, so the join moves ids and digests but no text.
+    back, on digest and length, so the join moves ids and digests but no text.  Of rows that repeat the
+    id that stays, one is kept.
     """
     slim = docs.select(id_col, text_col)
     groups = distinct_texts(slim, id_col, text_col, salts).where("copies > 1").select(
@@ -52,8 +53,9 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = slim.select(id_col, F.sha2(text, 256).alias("text_sha256"), F.length(text).alias("_size"))
     joined = rows.join(groups, (F.col("text_sha256") == F.col("_digest")) & (F.col("_size") == F.col("_length")), "left")
     keep = F.when(F.col("copies").isNull(), F.col(id_col)).otherwise(F.col("_keep"))
+    first = F.row_number().over(Window.partitionBy("text_sha256", id_col).orderBy("_size")) == 1
     return joined.select(id_col, keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-                         keep.eqNullSafe(F.col(id_col)).alias("kept"), "text_sha256")
+                         (keep.eqNullSafe(F.col(id_col)) & first).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
