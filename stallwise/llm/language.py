@@ -8,7 +8,7 @@ compare fairly; the language whose phrases cost the least wins.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ SAMPLE_CHARS = 24_000
 #: Letters told apart; rarer ones share a class.
 LETTERS = 62
 SEGMENT = 256
+#: Full tables that a worker keeps, of about nine megabytes each.
+TABLES_KEPT = 8
 UNDETERMINED = "und"
 _NEW = np.int32(1 << 30)
 
@@ -59,11 +61,31 @@ def suffix_automaton(text: list[int]) -> tuple[list[dict[int, int]], list[int]]:
 
 @dataclass
 class LanguageModel:
-    """Automata as transition tables, and how characters map to their letters."""
+    """Automata, and how characters map to their letters.
+
+    An automaton is kept as its transitions alone, under a megabyte each, so that hundreds of languages
+    fit in a worker.  Parsing spreads them out to a full table, of which a few are kept.
+    """
     languages: list[str]
-    classes: np.ndarray       # code point -> letter class; 0 stands for anything that is no letter
-    tables: list[np.ndarray]  # state offset + class -> next state offset, with _NEW set where a phrase begins
-    cost: np.ndarray          # bits that a phrase of each language takes
+    classes: np.ndarray  # code point -> letter class; 0 stands for anything that is no letter
+    automata: list[tuple[int, np.ndarray, np.ndarray]]  # number of states, state offset + class, next state offset
+    cost: np.ndarray     # bits that a phrase of each language takes
+    spread: dict[int, np.ndarray] = field(default_factory=dict)
+
+    def table(self, k: int) -> np.ndarray:
+        """State offset + class -> next state offset of a language, with _NEW set where a phrase begins."""
+        if k in self.spread:
+            return self.spread[k]
+        width = LETTERS + 2
+        states, at, to = self.automata[k]
+        start = np.zeros(width, np.int32)
+        start[at[at < width]] = to[at < width]
+        table = np.tile(start | _NEW, states)  # an unknown letter is a phrase of its own
+        table[at] = to
+        table[width - 1::width] = 0
+        if len(self.spread) < TABLES_KEPT:
+            self.spread[k] = table
+        return table
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text needs in each language, and the number of letters and word ends read.
@@ -86,7 +108,8 @@ class LanguageModel:
         grid[inside % SEGMENT, row_of + inside // SEGMENT] = letters
         text_of = np.repeat(np.arange(len(texts)), n_rows)
         counts = np.zeros((len(self.languages), len(texts)))
-        for k, table in enumerate(self.tables):
+        for k in range(len(self.languages)):
+            table = self.table(k)
             state, begun = np.zeros(grid.shape[1], np.int32), np.zeros(grid.shape[1], np.int32)
             for column in grid:
                 state = table.take(state + column)
@@ -132,13 +155,9 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
         keep[1:] |= read[:-1] > 0
         read = read[keep]
         edges, _ = suffix_automaton(read.tolist())
-        table = np.full((len(edges), width), -1, np.int32)
-        for state, out in enumerate(edges):
-            table[state, list(out.keys())] = [to * width for to in out.values()]
-        start = np.where(table[0] < 0, 0, table[0]) | _NEW  # an unknown letter is a phrase of its own
-        table = np.where(table < 0, start, table)
-        table[:, width - 1] = 0
-        model.tables.append(table.ravel())
+        at = np.array([state * width + c for state, out in enumerate(edges) for c in out], np.int32)
+        to = np.array([to * width for out in edges for to in out.values()], np.int32)
+        model.automata.append((len(edges), at, to))
         model.cost[k] = np.log2(len(read) + width)  # a place in the sample, or a letter that is not there
     return model
 
@@ -157,18 +176,18 @@ def labelled_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """Parts of up to ``per_language`` different texts of each language, chosen by hash, with ``chars`` characters in all.
 
     One pass estimates how many different texts each language has; a second reads only texts whose hash falls
-    below a bound that lets about twice the wanted number through.  Copies share a hash and are merged
-    before they are collected, so the driver receives a bounded sample.
+    below a bound that lets about twice the wanted number through, each cut to eight times its even share.
+    Copies share a hash and are merged before they are collected, so the driver receives at most
+    sixteen times ``chars`` of each language, and less than that of those with many texts.
     """
     draw = F.xxhash64(F.col(text_col), F.lit("sample"))
     labelled = (docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-                .select(F.col(lang_col).alias("k"), draw.alias("draw"), F.left(F.col(text_col), F.lit(chars)).alias("t")))
+                .select(F.col(lang_col).alias("k"), draw.alias("draw"), F.col(text_col).alias("t")))
     counts = {r[0]: r[1] for r in labelled.groupBy("k").agg(F.approx_count_distinct("draw")).collect()}
-    wanted = F.lit(False)
-    for language, n in counts.items():
-        bound = min((2 * per_language << 64) // max(n, 1), (1 << 64) - 1) - (1 << 63)
-        wanted = wanted | ((F.col("k") == language) & (F.col("draw") <= bound))
-    rows = labelled.where(wanted).distinct().collect() if counts else []
+    bounds = [(k, min((2 * per_language << 64) // max(n, 1), (1 << 64) - 1) - (1 << 63), min(chars, 8 * chars // min(max(n, 1), per_language)))
+              for k, n in counts.items()]
+    wanted = docs.sparkSession.createDataFrame(bounds, "k string, bound long, cut int")
+    rows = labelled.join(wanted, "k").where("draw <= bound").select("k", "draw", F.left("t", "cut").alias("t")).distinct().collect()
     texts: dict[str, dict[str, None]] = {k: {} for k in counts}
     for r in sorted(rows, key=lambda r: (r["draw"], r["t"])):
         if len(texts[r["k"]]) < per_language:
@@ -181,7 +200,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang
 
     A text that is null or has no letter is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 13 MB a language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # under a megabyte a language
     rest = [c for c in docs.columns if c not in (lang_col, score_col)]
     text_at = rest.index(text_col)
 
