@@ -138,10 +138,18 @@ def take_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each of ``documents`` a mix to target weights takes."""
-    sized = staged(word_sizes(corpus_table(spark, root, "documents")), "word-sizes")
+    """How many words of each of ``documents`` a mix to target weights takes.
+
+    Rows that share an id, or have none, are documents of their own: a hash of the text and a number among
+    equal rows tell them apart.
+    """
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text", "source", F.xxhash64("text").alias("hash"))
+    among_equal = Window.partitionBy("id.doc_id", "id.hash").orderBy("source")
+    sized = (word_sizes(docs.withColumn("id", F.struct("doc_id", "hash")), "id")
+             .withColumn("id", F.struct("id.doc_id", "id.hash", F.row_number().over(among_equal).alias("copy"))))
+    sized = staged(sized, "word-sizes")
     mixed, sources = mix(sized)
     taken = mixed.groupBy(F.col("id").alias("_id")).agg(F.sum("words").alias("taken"))
     per_source = sources.select(F.col("source").alias("_source"), "source_size", "target")
     return (sized.join(per_source, F.col("source").eqNullSafe(F.col("_source"))).join(taken, F.col("id").eqNullSafe(F.col("_id")), "left")
-            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+            .select("id.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))

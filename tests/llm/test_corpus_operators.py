@@ -55,6 +55,12 @@ def test_exact_groups(spark, docs):
     assert exact.group_copies(empty(spark)).count() == 0
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    table = spark.createDataFrame([(3, "a"), (3, "a"), (1, "a"), (5, "b"), (5, "c"), (None, "d"), (None, "d")], "doc_id long, text string")
+    kept = Counter(r.keep_id for r in exact.group_copies(table).collect() if r.kept)
+    assert kept == {3: 1, 5: 2, None: 1}
+
+
 def test_text_measures(spark, docs):
     found = rows(quality.text_measures(frame(spark, docs)), "doc_id")
     for i, t in docs:
@@ -293,6 +299,30 @@ def test_mix_counts_a_document_without_id(spark, tmp_path):
     assert found[None].taken >= 4 and abs(found[1].taken + found[None].taken - found[1].target) <= 1
 
 
+def test_mix_takes_no_row_more_than_twice(spark, tmp_path):
+    """Rows that share an id, or have none, have totals of their own."""
+    table = spark.createDataFrame([(1, "a b c d", "s"), (1, "a b c d", "s"), (1, "x y", "s"), (None, "a b c", "s"), (None, "d e f g", "s")],
+                                  "doc_id long, text string, source string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.source_mix_job(spark, str(tmp_path)).collect()
+    assert len(found) == 5 and all(r.taken <= 2 * r.size for r in found)
+    assert abs(sum(r.taken for r in found) - found[0].target) <= 1
+
+
+def test_hundreds_of_languages_fit(spark):
+    """Made-up languages of random words: the model stays small and still tells them apart."""
+    import pickle
+    import random
+
+    draw = random.Random(5)
+    words = {f"l{k:03}": ["".join(draw.choices("abcdefghijklmnop", k=5)) for _ in range(300)] for k in range(200)}
+    model = language.fit({k: [" ".join(draw.choices(w, k=700))] for k, w in words.items()})
+    assert len(pickle.dumps(model)) < 60_000_000
+    tried = ["l003", "l120", "l199"]
+    assert model.predict([" ".join(draw.choices(words[k], k=60)) for k in tried])[0] == tried
+    assert len(model.spread) == language.TABLES_KEPT
+
+
 def test_languages_of_held_out_texts(spark):
     root = data_dir("sf0.01")
     truth = {r.doc_id: r for r in corpus_table(spark, root, "documents").collect()}
@@ -349,7 +379,7 @@ def test_automaton_reads_all_substrings():
 def test_archives_read_back(spark):
     from base64 import b32encode
 
-    pages = [(i, f"http://x/{i}", t) for i, t in [*ODD, (90, "<p>WARC/1.1\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n")]]
+    pages = [(i, f"http://x/{i}", t) for i, t in [*ODD, (None, "no id"), (90, "<p>WARC/1.1\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n")]]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
     for least in (0, 20):
         path = staging_path(spark, "archives")
@@ -365,6 +395,16 @@ def test_archives_read_back(spark):
             assert (r.record_type, r.refers_to, r.html) == (("response", None, t or "") if original == i else ("revisit", original, None))
 
 
+def test_archive_of_pages_without_id(spark):
+    path = staging_path(spark, "archives")
+    warc.write_archives(spark.createDataFrame([(None, None, "same"), (4, "u", "same"), (None, None, "own"), (None, None, "own")], "page_id long, url string, html string"), path)
+    found = Counter((r.page_id, r.record_type, r.refers_to) for r in warc.read_archives(spark, path).collect())
+    assert found == {(4, "response", None): 1, (None, "revisit", 4): 1, (None, "response", None): 2}
+    path = staging_path(spark, "archives")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.read_archives(spark, path).count() == 0
+
+
 def plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     grams = [b" ".join(words[k:k + 4]) for k in range(max(len(words) - 3, min(len(words), 1)))]
@@ -455,3 +495,13 @@ def test_unlabelled_documents_stay(spark):
     texts = ["the cat went out", None, "", "12 34!", "漢字", "7 é"]
     docs = spark.createDataFrame([(i, t, None, "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 4, 5]
+
+
+def test_missing_languages_are_filled_in(spark):
+    import corpus_pipeline
+
+    given = [(i, "the cat and the dog went out " * 9, "en") for i in range(8)] + [(10 + i, "der hund und die katze gingen aus " * 9, "de") for i in range(8)]
+    docs = spark.createDataFrame([(*r, "web") for r in [*given, (30, "the dog went", None), (31, "die katze und der hund", None), (32, "12", "en")]],
+                                 "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {**{i: k for i, _, k in given}, 30: "en", 31: "de"}
