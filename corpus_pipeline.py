@@ -17,16 +17,17 @@ from stallwise.llm.staging import corpus_table, staged, unused
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go.
+    """Documents whose language can be told, each with one: where ``lang`` is missing, the language found takes its place.
 
-    Where no label teaches a language, every text with a letter stays.
+    Texts without letters go.  Where no label teaches a language, every text with a letter stays as it is.
     """
     model = language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     language, score = unused(docs, "_language"), unused(docs, "_score")
     found = identify(docs, model, lang_col=language, score_col=score)
-    return found.where(F.col(language) != UNDETERMINED).drop(language, score)
+    return (found.where(F.col(language) != UNDETERMINED).withColumn("lang", F.coalesce("lang", language))
+            .select(*[f"`{c}`" for c in docs.columns]))
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
