@@ -186,8 +186,8 @@ def labelled_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     counts = {r[0]: r[1] for r in labelled.groupBy("k").agg(F.approx_count_distinct("draw")).collect()}
     bounds = [(k, min((2 * per_language << 64) // max(n, 1), (1 << 64) - 1) - (1 << 63), min(chars, 8 * chars // min(max(n, 1), per_language)))
               for k, n in counts.items()]
-    wanted = docs.sparkSession.createDataFrame(bounds, "k string, bound long, cut int")
-    rows = labelled.join(wanted, "k").where("draw <= bound").select("k", "draw", F.left("t", "cut").alias("t")).distinct().collect()
+    wanted = docs.sparkSession.createDataFrame(bounds, "k string, bound long, cut int")  # one row a language, which the driver holds anyway
+    rows = labelled.join(F.broadcast(wanted), "k").where("draw <= bound").select("k", "draw", F.left("t", "cut").alias("t")).distinct().collect()
     texts: dict[str, dict[str, None]] = {k: {} for k in counts}
     for r in sorted(rows, key=lambda r: (r["draw"], r["t"])):
         if len(texts[r["k"]]) < per_language:
