@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 
 def sequence_number(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column],
@@ -47,17 +46,19 @@ RANGES, SEEN_PER_RANGE = 256, 20
 
 
 def numbered_rows(df: DataFrame, order: str, name: str, rows_per_task: int = 100_000) -> DataFrame:
-    """``df`` with ``name``, each row's place (from 1) in the order of the unique column ``order``, without one task sorting all.
+    """``df`` with ``name``, each row's place (from 1) in the order of the unique struct ``order``, without one task sorting all.
 
     Rows are cut into ranges at values seen in a small sample, numbered within their range and moved up by the
     rows of the ranges before.  The sample decides only how even the ranges are, never a row's number.
     """
-    spark = df.sparkSession
     total = df.count()
     ranges = min(RANGES, 1 + total // rows_per_task)
     seen = df.select(order).sample(min(1.0, ranges * SEEN_PER_RANGE / total), seed=1).orderBy(order).collect() if ranges > 1 else []
-    bounds = spark.createDataFrame([([r[0] for r in seen[SEEN_PER_RANGE::SEEN_PER_RANGE]],)], StructType().add("_bounds", ArrayType(df.schema[order].dataType)))
-    placed = df.crossJoin(F.broadcast(bounds)).withColumn("_range", F.size(F.filter("_bounds", lambda b: b <= F.col(order)))).drop("_bounds")
+    fields = df.schema[order].dataType.fields
+    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r[0], fields)]) for r in seen[SEEN_PER_RANGE::SEEN_PER_RANGE]]
+    if not bounds:  # few enough for one task
+        return df.withColumn(name, F.row_number().over(Window.orderBy(order)))
+    placed = df.withColumn("_range", F.size(F.filter(F.array(*bounds), lambda b: b <= F.col(order))))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
     offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     inside = F.row_number().over(Window.partitionBy("_range").orderBy(order))
