@@ -1,5 +1,7 @@
 """A run: one data folder, one ``as_of`` and the stored tables built from them.
 
+Single raw tables may live in other stores than the folder; see :func:`~stallwise.sources.tables.table_sources`.
+
 Jobs share the expensive derived tables (current rentals, the ledger, rental
 facts).  Each is written to the shared storage folder with a fingerprint of the
 files it was built from.  Later jobs, also those of other Spark applications, read the
@@ -16,12 +18,13 @@ import threading
 from collections.abc import Callable
 from functools import cache
 from importlib import resources
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.time import DEFAULT_AS_OF, HOME_TZ
 from stallwise.sources.store import files_digest, newest, read_folders, table_location, version_path, write_table
-from stallwise.sources.tables import RAW_TABLES, read_table, table_path
+from stallwise.sources.tables import Source, read_table, table_sources
 
 AS_OF_CONF = "spark.stallwise.asOf"
 HOME_TZ_CONF = "spark.stallwise.homeZone"
@@ -45,8 +48,9 @@ class Run:
     """Inputs and stored results of one run over a data folder."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                 home_tz: str = HOME_TZ):
+                 home_tz: str = HOME_TZ, sources: dict[str, Source] | None = None):
         self.spark = spark
+        self.sources = sources or table_sources(spark, root)
         self.root = root
         self.as_of = as_of
         self.home_tz = home_tz
@@ -67,32 +71,36 @@ class Run:
         if as_of is None:
             as_of = dt.datetime.fromisoformat(spark.conf.get(AS_OF_CONF, DEFAULT_AS_OF.isoformat()))
         home_tz = home_tz or spark.conf.get(HOME_TZ_CONF, HOME_TZ)
-        key = (spark.conf.get("spark.app.id", None) or id(spark), root.rstrip("/"), as_of, home_tz)
+        sources = table_sources(spark, root)
+        key = (spark.conf.get("spark.app.id", None) or id(spark), root.rstrip("/"), as_of, home_tz,
+               tuple(sources.values()))
         with _LOCK:
             run = _RUNS.get(key)
             if run is None:
-                run = _RUNS[key] = cls(spark, root, as_of, home_tz)
+                run = _RUNS[key] = cls(spark, root, as_of, home_tz, sources)
             return run
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_table(self.spark, self.root, name)
+            self._raw[name] = read_table(self.spark, self.root, name, self.sources[name])
         return self._raw[name]
 
     def inputs(self, *names: str) -> str:
         """Fingerprint of the files of raw tables; they are listed once until :meth:`forget`."""
         for name in names:
             if name not in self._digests:
-                self._digests[name] = files_digest(self.spark, table_path(self.root, name))
+                self._digests[name] = files_digest(self.spark, self.sources[name].path)
         return " ".join(f"{name}:{self._digests[name]}" for name in sorted(names))
 
     def _fingerprint(self, df: DataFrame) -> str:
         """What ``df`` is computed from: raw tables by the state of their files, stored ones by name, since they never change."""
-        raw = re.compile(rf"/({'|'.join(RAW_TABLES)})\.parquet(/|$)")
+        # File names come back as whole addresses, whatever form a source's path has.
+        places = {name: re.escape(re.sub(r"^\w+:/+|^[./]+", "", source.path)) for name, source in self.sources.items()}
+        raw = re.compile("|".join(f"/(?P<{name}>{place})(?:/|$)" for name, place in places.items()))
         names, files = set(), []
         for file in df.inputFiles():
-            found = raw.search(file)
-            names.add(found[1]) if found else files.append(file)
+            found = raw.search(unquote(file))
+            names.add(found.lastgroup) if found else files.append(file)
         parts = [code_digest(), self.inputs(*names), *sorted(files)]
         return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
@@ -133,8 +141,13 @@ class Run:
             self._reuse = False
 
     def _place(self, name: str) -> str:
-        return table_location(self.spark, name, self.root.rstrip("/"), self.as_of, self.home_tz)
+        return table_location(self.spark, name, *self._scope(), self.as_of, self.home_tz)
 
     def location(self, name: str) -> str:
         """Where a job keeps its progress over this data folder, whatever the run time."""
-        return table_location(self.spark, name, self.root.rstrip("/"))
+        return table_location(self.spark, name, *self._scope())
+
+    def _scope(self) -> list[str]:
+        """The data folder, and the tables that lie elsewhere."""
+        root = self.root.rstrip("/")
+        return [root, *(f"{name} {s.format} {s.path}" for name, s in self.sources.items() if s != Source(f"{root}/{name}.parquet"))]

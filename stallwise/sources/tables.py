@@ -8,9 +8,12 @@ column says otherwise); money is decimal(18,2).
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 MONEY = "DECIMAL(18,2)"
+SOURCE_CONF = "spark.stallwise.source"
 
 SCHEMAS: dict[str, str] = {
     "cities": "city_id BIGINT, city STRING, timezone STRING, currency_type STRING, country STRING",
@@ -110,15 +113,29 @@ RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 CHECKED_TABLES = tuple(name for name in RAW_TABLES if name != "tiered_event_rates")
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    """Location of a raw table under a data folder (local path or URI)."""
-    return f"{root.rstrip('/')}/{name}.{fmt}"
+class Source(NamedTuple):
+    """Where a raw table lives: a file or folder, and the Spark file source that reads it."""
+
+    path: str
+    format: str = "parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema; extra file columns are ignored.
+def table_sources(spark: SparkSession, root: str) -> dict[str, Source]:
+    """The source of every raw table: ``<root>/<table>.parquet``, unless the session names another.
 
-    ``fmt`` is any Spark file source (``parquet``, ``orc``, ``json``...), so
-    tables kept in different systems can be combined in one job.
+    ``spark.stallwise.source.<table>.path`` and ``.format`` place one table in a store of its own, so a job can
+    join, say, searches logged as JSON in one bucket with rentals in another.  With a format alone, the
+    table is ``<root>/<table>.<format>``.
     """
-    return spark.read.format(fmt).schema(SCHEMAS[name]).load(table_path(root, name, fmt))
+    def source(name: str) -> Source:
+        setting = lambda key, default: spark.conf.get(f"{SOURCE_CONF}.{name}.{key}", default)
+        fmt = setting("format", "parquet")
+        return Source(setting("path", f"{root.rstrip('/')}/{name}.{fmt}").rstrip("/"), fmt)
+
+    return {name: source(name) for name in RAW_TABLES}
+
+
+def read_table(spark: SparkSession, root: str, name: str, source: Source | None = None) -> DataFrame:
+    """Read one raw table with its declared schema, from ``source`` or where the session places it; extra file columns are ignored."""
+    source = source or table_sources(spark, root)[name]
+    return spark.read.format(source.format).schema(SCHEMAS[name]).load(source.path)

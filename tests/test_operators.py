@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.geo import great_circle_km
 from stallwise.functions.text import audit_fields, exact_long
+from stallwise.operators.distinct import distinct_in_periods
 from stallwise.operators.intervals import expand_intervals, interval_join
 from stallwise.operators.radius import radius_join
 from stallwise.operators.ranking import latest_with_ties, ranked_pivot, top_by_count
@@ -213,3 +214,16 @@ def test_rows_numbered_in_ranges(spark, rows):
     order = lambda r: (r["at"]["a"] is not None, r["at"]["a"] or 0, r["at"]["b"])
     found = sorted(numbered_rows(df, "at", "n", rows_per_task=300).collect(), key=order)
     assert [r["n"] for r in found] == list(range(1, rows + 1))
+
+
+def test_distinct_counts_over_overlapping_periods(spark):
+    """More periods than one word of bits holds, a missing name, a missing day, repeated rows and a period without rows."""
+    start = dt.date(2026, 1, 1)
+    days = lambda n: start + dt.timedelta(days=n)
+    rows = [(k, w, days(d)) for k in ("a", "b", None) for w in (1, 2, 3, None) for d in range(w or 5, 90, 7 * (w or 1))] * 2 + [("a", 4, None)]
+    df = spark.createDataFrame(rows, "k string, who int, day date")
+    periods = [(days(i), days(i + 10)) for i in range(100)]
+    got = {(r["k"], r["period"]): r["n"] for r in distinct_in_periods(df, ["k"], "who", "day", periods).collect()}
+    want = {(k, i): len({w for key, w, d in rows if key == k and w and d and lo <= d < hi}) for k in ("a", "b", None) for i, (lo, hi) in enumerate(periods)}
+    assert got == {at: n for at, n in want.items() if n}
+    assert distinct_in_periods(df.limit(0), ["k"], "who", "day", periods).count() == 0
