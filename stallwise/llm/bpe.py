@@ -11,7 +11,9 @@ import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 SPACE = r"\t-\r \x85   -     　"
 #: Words remembered by one task; the memory is emptied when full.
 REMEMBERED = 100_000
+#: Bytes from which on a word is merged by itself.
+LONG_WORD = 1_000
 _NONE = np.int64(1 << 40)
 
 
@@ -50,6 +54,7 @@ class WordBpe:
         self.base = len(self.names)
         pairs = np.array([(vocab[a] * self.base + vocab[b], rank, vocab[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])], np.int64)
         self.keys, self.ranks, self.merged = pairs[np.argsort(pairs[:, 0])].T.copy()
+        self.made = self.merged[np.argsort(self.ranks)]
         self.known: dict[str, bytes] = {}
         self.words = self.marks = None
 
@@ -68,6 +73,10 @@ class WordBpe:
         Words without a known pair leave the array.
         """
         raw = [w.encode() for w in words]
+        if any(len(r) >= LONG_WORD for r in raw):
+            short = [w for w, r in zip(words, raw) if len(r) < LONG_WORD]
+            rest = iter(self.merge(short) if short else [])
+            return [self.merge_long(r) if len(r) >= LONG_WORD else next(rest) for r in raw]
         sizes = np.array([len(r) for r in raw])
         word = np.repeat(np.arange(len(raw)), sizes)
         last = np.zeros(len(word), np.int64)
@@ -98,6 +107,55 @@ class WordBpe:
             symbols, word = symbols[keep], word[keep]
         return out
 
+    def merge_long(self, raw: bytes) -> bytes:
+        """Ids of one long word: the same rounds as in :meth:`merge`, but after the first, only pairs beside a merge are looked up.
+
+        Places wait under the rank of the pair that begins there.  One whose pair has changed since is passed over.
+        """
+        n = len(raw)
+        last = np.zeros(n, np.int64)
+        last[-1] = 1
+        symbols = self.first[np.frombuffer(raw, np.uint8), last]
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        alive, rank = np.ones(n, bool), np.full(n, _NONE)
+
+        def look_up(left: np.ndarray) -> np.ndarray:
+            key = symbols[left] * self.base + symbols[after[left]]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            rank[left] = found = np.where(self.keys[at] == key, self.ranks[at], _NONE)
+            return found
+
+        look_up(np.arange(n - 1))
+        order = np.argsort(rank, kind="stable")
+        ranks, begins = np.unique(rank[order], return_index=True)
+        waiting = {r: array("q", places.tobytes()) for r, places in zip(ranks.tolist(), np.split(order, begins[1:])) if r != _NONE}
+        queue = list(waiting)
+        heapify(queue)
+        while queue:
+            lowest = heappop(queue)
+            place = np.unique(np.array(waiting.pop(lowest)))
+            place = place[rank[place] == lowest]
+            if len(place) > 1:  # of overlapping equal pairs, every second one counts from the left
+                begins = np.flatnonzero(np.append(True, after[place[:-1]] != place[1:]))
+                run = np.arange(len(place)) - np.repeat(begins, np.diff(np.append(begins, len(place))))
+                place = place[run % 2 == 0]
+            gone = after[place]
+            symbols[place] = self.made[lowest]
+            alive[gone] = False
+            rank[gone] = rank[place] = _NONE
+            after[place] = beyond = after[gone]
+            inside = beyond < n
+            before[beyond[inside]] = place[inside]
+            left = np.concatenate([before[place], place[inside]])
+            left = left[left >= 0]
+            for r, p in zip(look_up(left).tolist(), left.tolist()):
+                if r != _NONE:
+                    if r not in waiting:
+                        waiting[r] = array("q")
+                        heappush(queue, r)
+                    waiting[r].append(p)
+        return symbols[alive].astype("<u4").tobytes()
+
     def encode_bytes(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; a null text has none."""
         if self.words is None:

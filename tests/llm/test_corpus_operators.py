@@ -187,6 +187,20 @@ def test_tokens_equal_the_library(spark, docs):
         assert digests[i].ids_sha256 == sha256(b"".join(x.to_bytes(4, "little") for x in want)).hexdigest()
 
 
+def test_tokens_of_very_long_words():
+    """Unbroken words as long as a text: random letters, one letter repeated, and syllables that overlap."""
+    import random
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_VOCABULARY))
+    own, rng = bpe.vocabulary(), random.Random(5)
+    draw = lambda parts, n: "".join(rng.choices(parts, k=n))
+    words = [draw("abcdefghijklmnopqrstuvwxyz", 160_000), "a" * 5_001, "ab" * 3_000 + "a", draw(["an", "ana", "na", "a", "n"], 4_000),
+             draw("etaoinshrdlué文", 9_000), draw(["the", "ing", "tion", "er"], 3_000), "=" * 1_999, "x" * bpe.LONG_WORD]
+    for word in words:
+        assert own.encode(f"so {word} it is") == library.encode(f"so {word} it is", add_special_tokens=False).ids, word[:20]
+
+
 def test_licenses(spark, docs):
     found = rows(licenses.find_licenses(frame(spark, docs)), "doc_id")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
