@@ -9,9 +9,11 @@ from __future__ import annotations
 import gzip
 from base64 import b32encode
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from hashlib import sha1
 from io import BytesIO
 from typing import BinaryIO
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +23,8 @@ from stallwise.llm.staging import BATCH_BYTES, corpus_table, staging_path
 
 CRLF = "\r\n"
 ID = "urn:page:"
-#: A task reads one compressed file at a time and holds it in memory.
-RECORDS_PER_FILE = 2_000
+#: Size at which an archive is closed.  A task holds one compressed archive in memory, whether it writes or reads.
+ARCHIVE_BYTES = 32 << 20
 FIELDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
@@ -67,18 +69,40 @@ def record_text(record: dict[str, Column]) -> Column:
         line("Content-Type", F.lit("application/http; msgtype=response")), line("Content-Length", number(F.octet_length(block))), F.lit(CRLF), block)
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
+def closing_record() -> bytes:
+    """The compressed ``warcinfo`` record that ends each archive of one write."""
+    about = "format: WARC File Format 1.1" + CRLF
+    head = {"WARC-Type": "warcinfo", "WARC-Record-ID": f"<{uuid4().urn}>", "WARC-Date": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
+            "Content-Type": "application/warc-fields", "Content-Length": len(about)}
+    return gzip.compress("".join([f"WARC/1.1{CRLF}", *(f"{k}: {v}{CRLF}" for k, v in head.items()), CRLF, about, CRLF * 2]).encode())
+
+
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write ``pages`` (``page_id, url, html``) as gzipped WARC files under ``path``, each payload once.
 
+    Each record is compressed by itself, so readers can jump to it.  An archive is closed once it has ``archive_bytes``.
+    Its name ends in ``.txt``, as Spark's text writer calls all its files.  Of repeated rows, each gets a record.
     A null html counts as empty; other columns are left out.  Line breaks in an url become blanks.
     """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = bytearray()
+        for batch in batches:
+            for record in batch.column(0):
+                archive += gzip.compress(record.as_py().encode() + 2 * CRLF.encode(), 6)
+                if len(archive) >= archive_bytes:
+                    yield pa.RecordBatch.from_pydict({"archive": [bytes(archive)]})
+                    archive.clear()
+        if archive:
+            yield pa.RecordBatch.from_pydict({"archive": [bytes(archive)]})
+
     payload = F.coalesce("html", F.lit(""))
     records = resolve_revisits(pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("payload_digest"),
                                             F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_sha256")), min_bytes)
     text = record_text({c: F.col(c) for c in records.columns})
-    # Two line ends close a WARC record, so Spark's text files with that separator are archives.
-    (records.select(text.alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    archives = records.select(text.alias("record")).mapInArrow(pack, "archive binary")
+    # The text writer stores a value's bytes as they are, then its line separator, here the closing record byte by byte.
+    (archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
+     .option("encoding", "ISO-8859-1").option("lineSep", closing_record().decode("ISO-8859-1")).text(path))
 
 
 def _headers(file: BinaryIO) -> dict[str, str]:
@@ -88,11 +112,13 @@ def _headers(file: BinaryIO) -> dict[str, str]:
 
 
 def parse_archive(file: BinaryIO) -> Iterator[dict]:
-    """The records of an uncompressed WARC file, one at a time.  A response's digest is taken from its payload, a revisit's from its header."""
+    """The pages' records in an uncompressed WARC file, one at a time.  A response's digest is taken from its payload, a revisit's from its header."""
     while file.readline():
         head = _headers(file)
         block = BytesIO(file.read(int(head["Content-Length"])))
         file.read(2 * len(CRLF))
+        if head["WARC-Type"] == "warcinfo":
+            continue
         block.readline()
         http, payload = _headers(block), block.read()
         revisit = head["WARC-Type"] == "revisit"
@@ -122,7 +148,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
                         held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     return files.mapInArrow(parse, FIELDS + ", html string" * payloads)
 
 

@@ -419,6 +419,31 @@ def test_archive_of_pages_without_id(spark):
     assert warc.read_archives(spark, path).count() == 0
 
 
+def test_archives_of_large_pages(spark):
+    """Archives are closed by size, and each record of one is a gzip member of its own."""
+    import glob
+    import random
+    import zlib
+
+    draw = random.Random(3)
+    pages = [(i, "u", f"{draw.getrandbits(8_000_000 if i % 5 == 0 else 8_000):x}") for i in range(20)]  # up to 2 MB
+    path = staging_path(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), path, archive_bytes=1_500_000)
+    assert {r.page_id: r.html for r in warc.read_archives(spark, path, payloads=True).collect()} == {i: t for i, _, t in pages}
+    kinds = []
+    for file in glob.glob(f"{path.removeprefix('file:')}/part-*"):
+        with open(file, "rb") as f:
+            rest = f.read()
+        assert len(rest) < 3_000_000
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(rest)
+            assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            kinds.append(re.search(rb"WARC-Type: (\w+)", record)[1].decode())
+            rest = member.unused_data
+    assert kinds.count("response") == 20 and kinds.count("warcinfo") >= 3
+
+
 def plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     grams = [b" ".join(words[k:k + 4]) for k in range(max(len(words) - 3, min(len(words), 1)))]
