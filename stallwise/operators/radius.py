@@ -1,30 +1,75 @@
 """Radius join: all pairs of points within a great-circle distance.
 
 A cross join with a distance filter compares every pair.  Here each point is
-placed on a sphere of the Earth's radius and its x, y and z coordinates (km)
+placed on a sphere of the Earth's radius and its x, y and z coordinates
 are bucketed into cubes whose edge is the search radius.  Two points within
 arc distance ``r`` are within chord distance ``r``, so their cubes differ by at
-most one step on each axis: one side is exploded to its 27 neighbouring cubes,
+most one step on each axis: one side is copied to its neighbouring cubes,
 joined on the cube key, and the exact distance is applied to the candidates.
 No pair is missed anywhere on the sphere, poles and date line included.
+
+The most crowded cubes, such as city centres, are cut into 64 parts, and a point
+meets only the parts within its reach.  That spreads a centre over many tasks and
+saves about a third of its comparisons.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.geo import EARTH_RADIUS_KM, great_circle_km
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+_AXES = ("x", "y", "z")
+_CUBE = [f"_c{a}" for a in _AXES]
+#: A crowded cube has more points than this; each of its edges is cut in ``CUTS``.
+CROWDED = 64
+CUTS = 4
+#: Only so many cubes are cut, the fullest ones, so that every task can hold the list.  All others are joined whole.
+MOST_CUT = 4096
+WHOLE = -1
+
 
+def _placed(df: DataFrame, lat: str, lon: str, edge_km: float) -> DataFrame:
+    """Rows with coordinates, their position in cube edges, and their cube."""
+    p, l = F.radians(F.col(lat)), F.radians(F.col(lon))
+    position = {"x": F.cos(p) * F.cos(l), "y": F.cos(p) * F.sin(l), "z": F.sin(p)}
+    placed = df.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        "*", *[(v * F.lit(EARTH_RADIUS_KM) / F.lit(edge_km)).alias(f"_p{a}") for a, v in position.items()])
+    return placed.select("*", *[F.floor(f"_p{a}").alias(f"_c{a}") for a in _AXES])
 
-def _cube(lat: Column, lon: Column, edge_km: float) -> list[Column]:
-    p, l = F.radians(lat), F.radians(lon)
-    x = F.lit(EARTH_RADIUS_KM) * F.cos(p) * F.cos(l)
-    y = F.lit(EARTH_RADIUS_KM) * F.cos(p) * F.sin(l)
-    z = F.lit(EARTH_RADIUS_KM) * F.sin(p)
-    return [F.floor(v / F.lit(edge_km)).alias(n) for v, n in ((x, "_cx"), (y, "_cy"), (z, "_cz"))]
+
+def _within_reach(slack: float) -> Column:
+    """Whether a part of a cube comes as near to a point as one edge."""
+    total = F.lit(0.0)
+    for n, a in enumerate(_AXES):
+        low = F.col(f"_c{a}") + F.floor(F.col("_part") / CUTS ** n) % CUTS / F.lit(float(CUTS))
+        gap = F.greatest(low - F.col(f"_p{a}"), F.col(f"_p{a}") - low - F.lit(1.0 / CUTS), F.lit(0.0))
+        total = total + gap * gap
+    return total <= F.lit((1.0 + slack) ** 2)
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str, right_lat: str,
+                    right_lon: str, max_km: float) -> DataFrame:
+    """All pairs within ``max_km``, and some that are up to a few times further apart."""
+    edge = float(max_km)
+    own_part = reduce(lambda a, b: a + b, [(F.floor(F.col(f"_p{a}") * CUTS) - F.col(f"_c{a}") * CUTS) * CUTS ** n for n, a in enumerate(_AXES)])
+    lhs = _placed(left, left_lat, left_lon, edge).withColumn("_part", own_part).drop(*[f"_p{a}" for a in _AXES])
+    crowded = lhs.groupBy(*_CUBE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CROWDED).orderBy(F.desc("_n"), *_CUBE).limit(MOST_CUT)
+    parts = F.broadcast(crowded.select(*_CUBE, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CUTS ** 3 - 1).cast("long"))).alias("_part"),
+                                       F.lit(True).alias("_cut")))
+    lhs = lhs.join(parts, [*_CUBE, "_part"], "left").withColumn("_part", F.when(F.col("_cut"), F.col("_part")).otherwise(WHOLE)).drop("_cut")
+
+    shifts = F.array(*[F.array(*map(F.lit, offset)) for offset in _OFFSETS])
+    copies = _placed(right, right_lat, right_lon, edge).select("*", F.explode(shifts).alias("_d")).select(
+        *right.columns, *[f"_p{a}" for a in _AXES], *[(F.col(f"_c{a}") + F.col("_d")[n]).alias(f"_c{a}") for n, a in enumerate(_AXES)])
+    # Rounding moves a distance by far less than ten centimetres.
+    copies = copies.join(parts.drop("_cut"), _CUBE, "left").filter(F.col("_part").isNull() | _within_reach(1e-4 / edge))
+    copies = copies.select(*right.columns, *_CUBE, F.coalesce("_part", F.lit(WHOLE)).alias("_part"))
+    return lhs.join(copies, [*_CUBE, "_part"], "inner").drop(*_CUBE, "_part")
 
 
 def radius_join(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str, right_lat: str,
@@ -34,20 +79,6 @@ def radius_join(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str,
     Rows with a NULL coordinate have no pairs.  Column names of the two sides
     must not clash; the result holds both sides' columns and ``distance_col``.
     """
-    edge = float(max_km)
-    lhs = left.filter(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull()).select(
-        "*", *_cube(F.col(left_lat), F.col(left_lon), edge)
-    )
-    rhs = right.filter(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull()).select(
-        "*", *_cube(F.col(right_lat), F.col(right_lon), edge)
-    )
-    shifts = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in _OFFSETS])
-    exploded = rhs.select("*", F.explode(shifts).alias("_d")).select(
-        *[c for c in rhs.columns if c not in ("_cx", "_cy", "_cz")],
-        (F.col("_cx") + F.col("_d")[0]).alias("_cx"),
-        (F.col("_cy") + F.col("_d")[1]).alias("_cy"),
-        (F.col("_cz") + F.col("_d")[2]).alias("_cz"),
-    )
-    pairs = lhs.join(exploded, ["_cx", "_cy", "_cz"], "inner").drop("_cx", "_cy", "_cz")
+    pairs = candidate_pairs(left, right, left_lat, left_lon, right_lat, right_lon, max_km)
     dist = great_circle_km(F.col(left_lat), F.col(left_lon), F.col(right_lat), F.col(right_lon))
     return pairs.withColumn(distance_col, dist).filter(F.col(distance_col) <= F.lit(max_km))

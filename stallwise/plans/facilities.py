@@ -9,6 +9,7 @@ by a day is added so that the scan and the ledger's date partitions prune.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -349,6 +350,105 @@ def sellout_p8w(slots: DataFrame, as_of: dt.datetime, home_tz: str) -> DataFrame
     )
 
 
+def sellout_family(slots: DataFrame, zones: DataFrame, as_of: dt.datetime, home_tz: str) -> DataFrame:
+    """:func:`sellout_p1w`, :func:`sellout_p4w` and :func:`sellout_p8w` in one pass over the slots.
+
+    Columns start with ``p1w_``, ``p4w_inventory_`` and ``p8w_inventory_``.  Days and weeks sold out are bits of
+    a long value, which merge by OR before the shuffle; copies of a slot meet before slots are counted.
+    """
+    week, month = T.day_bounds(as_of, -7, 0), T.week_bounds(as_of, -4, 0)
+    home_weeks = T.week_bounds(as_of, -8, 0, tz=home_tz)
+    bounds = {"p1w": week, "p4w_inventory": month, "p8w_inventory": home_weeks}
+    local, home = F.col("_local"), F.col("_home")
+    rows = (
+        slots.filter(_not_cnp())
+        .filter(T.in_range(F.col("starts"), _widened_utc((min(b[0] for b in bounds.values()), max(b[1] for b in bounds.values())))))
+        .join(zones.withColumnRenamed("parking_spot_id", "spot_id"), "spot_id", "left")
+        .withColumn("_local", T.utc_to_zone(F.col("starts"), F.col("timezone")))
+        .withColumn("_home", T.utc_to_zone(F.col("starts"), home_tz))
+        .select("spot_id", "slot_id", "_local", "_home", F.coalesce(_sold_out(), F.lit(False)).alias("_sold"), F.col("transient_total").alias("_total"),
+                (F.col("transient_total") - F.col("transient_available")).alias("_taken"),
+                *[F.coalesce(T.in_range(home if name == "p8w_inventory" else local, b), F.lit(False)).alias(f"_in_{name}")
+                  for name, b in bounds.items()])
+        .filter(" OR ".join(f"_in_{name}" for name in bounds))
+    )
+    sold, total, taken = F.col("_sold"), F.col("_total"), F.col("_taken")
+    weekend = F.weekday(local) >= 5
+    daytime = ~weekend & (F.hour(local) >= 7) & (F.hour(local) < 19)
+
+    def days(time: Column, first: dt.datetime) -> Column:
+        """The bit of a time's day, counted from the day before ``first``: home days can begin one earlier than local ones."""
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.date_diff(time, T.ts(first.date() - DAY)))
+
+    # Each measure of a slot: the rows it reads, their value, and how values merge.
+    measures: dict[str, tuple[Column, Callable]] = {}
+    for name in bounds:
+        inside = F.col(f"_in_{name}")
+        measures |= {
+            f"{name}_slots": (inside.cast("int"), F.max),
+            f"{name}_sold": ((inside & sold).cast("long"), F.sum),
+            f"{name}_days": (F.when(inside & sold, days(local if name == "p4w_inventory" else home, bounds[name][0])), F.bit_or),
+        }
+        if name != "p8w_inventory":
+            measures |= {f"{name}_most": (F.when(inside, total), F.max), f"{name}_least": (F.when(inside, total), F.min)}
+    for part, rule in (("all", F.lit(True)), ("daytime", daytime), ("weekend", weekend)):
+        chosen = F.when(F.col("_in_p1w") & rule, total)
+        measures |= {f"{part}_total": (chosen, F.sum), f"{part}_rows": (chosen.isNotNull().cast("long"), F.sum)}
+    measures |= {"taken": (F.when(F.col("_in_p4w_inventory"), taken), F.max),
+                 "taken_sold_out": (F.when(F.col("_in_p4w_inventory") & sold, taken), F.max)}
+
+    by_slot = rows.groupBy("spot_id", "slot_id").agg(*[merge(value).alias(m) for m, (value, merge) in measures.items()])
+    # A slot counts once however many copies it has; a slot without id counts for none.
+    merged = by_slot.groupBy(F.col("spot_id").alias("parking_spot_id")).agg(*[
+        F.count_if((F.col(m) == 1) & F.col("slot_id").isNotNull()).alias(m) if m.endswith("_slots") else merge(m).alias(m)
+        for m, (_, merge) in measures.items()],
+        *[F.max(f"{name}_slots").alias(f"{name}_any") for name in bounds])
+
+    def count_bits(name: str, weekdays: range = range(7)) -> Column:
+        """Days sold out that are among ``weekdays``; the first bit is the day before the period's first."""
+        first = (bounds[name][0] - DAY).weekday()
+        wanted = sum(1 << i for i in range(63) if (first + i) % 7 in weekdays)
+        return F.coalesce(F.bit_count(F.col(f"{name}_days").bitwiseAND(F.lit(wanted))), F.lit(0)).cast("long")
+
+    def count_weeks(name: str, weeks: int) -> Column:
+        held = [F.col(f"{name}_days").bitwiseAND(F.lit(0b1111111 << 1 + 7 * n)) != 0 for n in range(weeks)]
+        return sum((F.coalesce(h.cast("long"), F.lit(0)) for h in held), F.lit(0).cast("long"))
+
+    def core(name: str) -> dict[str, Column]:
+        n = F.col(f"{name}_sold")
+        return {"total_hours_sold_out": n / F.lit(2.0), "percent_time_sold_out": n / F.nullif(F.col(f"{name}_slots"), F.lit(0)), "did_sell_out": n > 0}
+
+    results = {
+        "p1w": {
+            "avg_total_inventory": int_mean(F.col("all_total"), F.col("all_rows")),
+            "avg_weekday_daytime_total_inventory": int_mean(F.col("daytime_total"), F.col("daytime_rows")),
+            "avg_weekend_total_inventory": int_mean(F.col("weekend_total"), F.col("weekend_rows")),
+            "distinct_days_sold_out": count_bits("p1w"),
+            **core("p1w"),
+            "had_inventory_rules_or_changes": F.col("p1w_most") == F.col("p1w_least"),
+        },
+        "p4w_inventory": {
+            "distinct_days_sold_out": count_bits("p4w_inventory"),
+            "distinct_days_sold_out_weekday": count_bits("p4w_inventory", range(5)),
+            "distinct_days_sold_out_weekend": count_bits("p4w_inventory", range(5, 7)),
+            "distinct_weeks_sold_out": count_weeks("p4w_inventory", 4),
+            **core("p4w_inventory"),
+            "max_inventory_sold": F.col("taken"),
+            "max_inventory_sold_when_sold_out": F.col("taken_sold_out"),
+            "max_inventory_cap": F.col("p4w_inventory_most"),
+            "had_inventory_rules_or_changes": F.col("p4w_inventory_most") != F.col("p4w_inventory_least"),
+        },
+        "p8w_inventory": {
+            "distinct_days_sold_out": count_bits("p8w_inventory"),
+            "distinct_weeks_sold_out": count_weeks("p8w_inventory", 8),
+            **core("p8w_inventory"),
+        },
+    }
+    # A facility without a slot in a period has no values for it.
+    return merged.select("parking_spot_id", *[
+        F.when(F.col(f"{name}_any") == 1, value).alias(f"{name}_{column}") for name, columns in results.items() for column, value in columns.items()])
+
+
 def sellout_p1w_job(spark: SparkSession, root: str) -> DataFrame:
     """Sell-outs and capacity per facility over the past seven local days."""
     run = Run.of(spark, root)

@@ -32,7 +32,7 @@ CURRENT_COLUMNS = ["rental_id", "parking_spot_id", "renter_id", "created", "star
 # ---------------------------------------------------------------- current rentals
 
 def current_rentals_table(rentals: DataFrame) -> DataFrame:
-    """Latest export of each rental with all its columns, plus delivery counts.
+    """Latest export of each rental with all its columns, plus delivery counts and ``created_date``.
 
     One shuffle on ``rental_id``: the export order, the row count and the
     count of distinct export times all come from windows over that partition.
@@ -45,13 +45,15 @@ def current_rentals_table(rentals: DataFrame) -> DataFrame:
         .withColumn("_new_version", new_version.cast("long"))
         .withColumn("deliveries", F.count(F.lit(1)).over(by_rental))
         .withColumn("versions", F.sum("_new_version").over(by_rental))
+        .withColumn("created_date", F.to_date("created"))
         .filter(F.col("_rn") == 1)
         .drop("_rn", "_new_version")
     )
 
 
 def current_rentals_of(run: Run) -> DataFrame:
-    return run.stored("current_rentals", lambda: current_rentals_table(run.raw("rentals")))
+    """The stored current rentals, in order of creation, so that jobs over recent weeks skip the files of older ones."""
+    return run.stored("current_rentals", lambda: current_rentals_table(run.raw("rentals")), spread_by=["created_date", "rental_id"])
 
 
 def current_rentals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -394,13 +396,16 @@ RECENT_COLUMNS = ["rental_id", "parking_spot_id", "renter_id", "created", "start
 
 
 def recent_rentals(current: DataFrame, spots: DataFrame, cities: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Rentals created in the eight complete UTC weeks before ``as_of``, with their zone."""
-    window = T.week_bounds(as_of, -8, 0)
+    """Rentals created in the eight complete UTC weeks before ``as_of``, with their zone.
+
+    The weeks begin at midnight, so the creation date alone decides; Parquet skips files by dates, not by zoneless times.
+    """
+    first, end = T.week_bounds(as_of, -8, 0)
     zone = spots.select("parking_spot_id", "city_id").join(
         F.broadcast(cities.select("city_id", "timezone")), "city_id", "inner"
     )
     return (
-        current.filter(T.in_range(F.col("created"), window))
+        current.filter(T.in_range(F.col("created_date"), (first.date(), end.date())))
         .join(zone, "parking_spot_id", "inner")
         .select(*RECENT_COLUMNS)
     )

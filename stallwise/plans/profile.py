@@ -20,10 +20,6 @@ from stallwise.plans.ledger import current_rentals_of, ledger_facts_of, rental_l
 from stallwise.plans.proximity import spot_neighbors_of
 
 
-def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select("parking_spot_id", *[F.col(c).alias(f"{prefix}_{c}") for c in df.columns if c != "parking_spot_id"])
-
-
 def _flag(df: DataFrame, name: str) -> DataFrame:
     return df.select("parking_spot_id").distinct().withColumn(name, F.lit(True))
 
@@ -47,9 +43,7 @@ def facility_facts(run: Run) -> DataFrame:
         M.week_vs_prior4(lf, run.as_of, run.home_tz),
         M.issue_rate_family(ledger, flagged, {"p4w": T.week_bounds(run.as_of, -4, 0),
                                               "p48w": T.week_bounds(run.as_of, -8, -4)}),
-        _prefixed(M.sellout_p1w(slots, zones, run.as_of, run.home_tz), "p1w"),
-        _prefixed(M.sellout_p4w(slots, zones, run.as_of), "p4w_inventory"),
-        _prefixed(M.sellout_p8w(slots, run.as_of, run.home_tz), "p8w_inventory"),
+        M.sellout_family(slots, zones, run.as_of, run.home_tz),
         M.stall_availability_family(slots, spots, zones, M.DAYPARTS, run.as_of, M.airport_spots(run.raw("opportunities"))),
         M.opening_hours_class(spots),
         M.star_ratings(M.consistent_reviews(current), ledger, run.as_of, run.home_tz),

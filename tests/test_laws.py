@@ -99,6 +99,24 @@ def test_stall_family_equals_each_daypart(spark, scale):
         assert sorted(map(tuple, part.collect())) == sorted(map(tuple, one.collect())), preset
 
 
+@pytest.mark.parametrize("scale", ["odd", ROOT])
+def test_sellout_family_equals_each_period(spark, scale):
+    from stallwise.plans.common import spot_zones
+    from stallwise.plans.context import Run
+
+    run = Run.of(spark, data_dir(scale))
+    slots = run.raw("inventory_slots")
+    family = facilities.sellout_family(slots, spot_zones(run.raw("spots"), run.raw("cities")), run.as_of, run.home_tz).cache()
+    for prefix, job in (("p1w", facilities.sellout_p1w_job), ("p4w_inventory", facilities.sellout_p4w_job),
+                        ("p8w_inventory", facilities.sellout_p8w_job)):
+        one = job(spark, data_dir(scale))
+        part = family.filter(F.col(f"{prefix}_did_sell_out").isNotNull()).select(
+            "parking_spot_id", *[F.col(f"{prefix}_{c}").alias(c) for c in one.columns if c != "parking_spot_id"])
+        assert dict(part.dtypes) == dict(one.dtypes)
+        rows = one.collect()
+        assert rows and sorted(map(str, part.select(*one.columns).collect())) == sorted(map(str, rows)), prefix
+
+
 @pytest.mark.parametrize("scale", ["odd", ROOT])
 def test_issue_rate_family_equals_each_window(spark, scale):
     from stallwise.functions import time as T

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from stallwise.functions.geo import great_circle_km
 from stallwise.functions.text import audit_fields, exact_long
 from stallwise.operators.distinct import distinct_in_periods
 from stallwise.operators.intervals import expand_intervals, interval_join
-from stallwise.operators.radius import radius_join
+from stallwise.operators.radius import CROWDED, candidate_pairs, radius_join
 from stallwise.operators.ranking import latest_with_ties, ranked_pivot, top_by_count
 from stallwise.operators.runs import contiguous_runs
 from stallwise.operators.sequence import numbered_rows, sequence_number
@@ -45,6 +46,39 @@ def test_radius_join_matches_brute_force(spark):
     assert ("e", "f") in got and ("g", "h") in got  # across the pole and the date line
 
 
+def test_radius_join_cuts_crowded_cubes(spark):
+    """A dense city, a sparse suburb and 70 points on one spot: the same pairs from about two thirds of the comparisons."""
+    rng, km = np.random.default_rng(5), 1.60934
+    lat = np.concatenate([41.8 + rng.random(3000) * 0.08, 42.3 + rng.random(200) / 5, np.full(CROWDED + 6, 10.0)])
+    lon = np.concatenate([-87.7 + rng.random(3000) * 0.1, -88.2 + rng.random(200) / 5, np.full(CROWDED + 6, 20.0)])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(lat, lon))], "id LONG, lat DOUBLE, lon DOUBLE")
+    sides = df.toDF("l", "llat", "llon"), df.toDF("r", "rlat", "rlon"), "llat", "llon", "rlat", "rlon", km
+
+    p, l = np.radians(lat), np.radians(lon)
+    place = 6371.0 * np.stack([np.cos(p) * np.cos(l), np.cos(p) * np.sin(l), np.sin(p)], axis=1)
+    chord = np.sqrt(((place[:, None] - place[None]) ** 2).sum(axis=2))
+    want = set(zip(*map(np.ndarray.tolist, np.nonzero(2 * 6371.0 * np.arcsin(chord / 2 / 6371.0) <= km))))
+    got = radius_join(*sides).select("l", "r").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+    cubes = np.floor(place / km)
+    whole = int((np.abs(cubes[:, None] - cubes[None]).max(axis=2) <= 1).sum())
+    assert len(want) <= candidate_pairs(*sides).count() < 0.7 * whole
+
+
+def test_status_on_takes_the_interval_that_began_last(spark):
+    from stallwise.plans.history import status_on
+
+    day = lambda n: dt.date(2026, 1, n)
+    intervals = spark.createDataFrame(
+        [(1, day(3), day(5), "on"), (1, day(5), day(8), "off"), (1, day(10), None, "on"), (2, day(1), day(2), "on"), (None, day(1), None, "on")],
+        "facility_id LONG, status_start_date DATE, status_end_date DATE, status STRING")
+    wanted = spark.createDataFrame([(f, day(n)) for f in (1, 2, 3, None) for n in range(1, 13)] + [(1, day(3)), (1, None)],
+                                   "facility_id LONG, date DATE")
+    got = sorted((r.facility_id, r.date.day) for r in status_on(intervals, wanted, "on").collect())
+    assert got == [(1, 3), (1, 3), (1, 4), (1, 10), (1, 11), (1, 12), (2, 1)]
+
+
 def test_radius_join_plan_has_no_nested_loop(spark):
     df = spark.createDataFrame(POINTS, "id STRING, lat DOUBLE, lon DOUBLE")
     right = df.select(F.col("id").alias("r"), F.col("lat").alias("rlat"), F.col("lon").alias("rlon"))
