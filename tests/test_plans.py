@@ -1,5 +1,7 @@
 """Physical plans: no Python evaluation, no nested-loop or cartesian joins, filters reach the scan."""
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -23,3 +25,11 @@ def test_no_python_and_no_cartesian(spark, name, job):
 def test_period_filters_reach_the_stored_ledger_scan(spark):
     plan = _plan(facilities.period_sales_p4w_job(spark, data_dir("sf0.001")))
     assert "PushedFilters" in plan and "created_date" in plan
+
+
+def test_events_meet_only_facilities_with_slots_on_their_days(spark):
+    from stallwise.plans import events
+
+    plan = _plan(events.event_inventory_job(spark, data_dir("sf0.001")))
+    assert re.search(r"Join \[destination_id#\d+L, _day#\d+\]", plan)
+    assert not re.search(r"Join \[destination_id#\d+L\]", plan)
