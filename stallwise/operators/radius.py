@@ -11,10 +11,14 @@ No pair is missed anywhere on the sphere, poles and date line included.
 The most crowded cubes, such as city centres, are cut into 64 parts, and a point
 meets only the parts within its reach.  That spreads a centre over many tasks and
 saves about a third of its comparisons.
+
+The number of pairs grows with the square of a city's density.  Jobs that only add up what lies around each
+point use :func:`nearby` and group its rows at once: these sums form where the pairs do, and no pair is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,24 +56,44 @@ def _within_reach(slack: float) -> Column:
     return total <= F.lit((1.0 + slack) ** 2)
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str, right_lat: str,
-                    right_lon: str, max_km: float) -> DataFrame:
-    """All pairs within ``max_km``, and some that are up to a few times further apart."""
+def squared_chord(km: float) -> float:
+    """Square of the straight line between two points ``km`` apart on the sphere."""
+    return (2 * EARTH_RADIUS_KM * math.sin(min(km / (2 * EARTH_RADIUS_KM), math.pi / 2))) ** 2
+
+
+def _candidates(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str, right_lat: str,
+                right_lon: str, max_km: float) -> DataFrame:
+    """All pairs within ``max_km`` and some further apart, with ``_squared_chord`` in square kilometres."""
     edge = float(max_km)
     own_part = reduce(lambda a, b: a + b, [(F.floor(F.col(f"_p{a}") * CUTS) - F.col(f"_c{a}") * CUTS) * CUTS ** n for n, a in enumerate(_AXES)])
-    lhs = _placed(left, left_lat, left_lon, edge).withColumn("_part", own_part).drop(*[f"_p{a}" for a in _AXES])
+    lhs = _placed(left, left_lat, left_lon, edge).withColumn("_part", own_part)
     crowded = lhs.groupBy(*_CUBE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CROWDED).orderBy(F.desc("_n"), *_CUBE).limit(MOST_CUT)
     parts = F.broadcast(crowded.select(*_CUBE, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CUTS ** 3 - 1).cast("long"))).alias("_part"),
                                        F.lit(True).alias("_cut")))
     lhs = lhs.join(parts, [*_CUBE, "_part"], "left").withColumn("_part", F.when(F.col("_cut"), F.col("_part")).otherwise(WHOLE)).drop("_cut")
+    lhs = lhs.withColumnsRenamed({f"_p{a}": f"_l{a}" for a in _AXES})
 
     shifts = F.array(*[F.array(*map(F.lit, offset)) for offset in _OFFSETS])
     copies = _placed(right, right_lat, right_lon, edge).select("*", F.explode(shifts).alias("_d")).select(
         *right.columns, *[f"_p{a}" for a in _AXES], *[(F.col(f"_c{a}") + F.col("_d")[n]).alias(f"_c{a}") for n, a in enumerate(_AXES)])
     # Rounding moves a distance by far less than ten centimetres.
     copies = copies.join(parts.drop("_cut"), _CUBE, "left").filter(F.col("_part").isNull() | _within_reach(1e-4 / edge))
-    copies = copies.select(*right.columns, *_CUBE, F.coalesce("_part", F.lit(WHOLE)).alias("_part"))
-    return lhs.join(copies, [*_CUBE, "_part"], "inner").drop(*_CUBE, "_part")
+    copies = copies.withColumn("_part", F.coalesce("_part", F.lit(WHOLE)))
+    squares = [(F.col(f"_l{a}") - F.col(f"_p{a}")) * (F.col(f"_l{a}") - F.col(f"_p{a}")) for a in _AXES]
+    return lhs.join(copies, [*_CUBE, "_part"], "inner").select(
+        *left.columns, *right.columns, (reduce(lambda a, b: a + b, squares) * F.lit(edge * edge)).alias("_squared_chord"))
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str, right_lat: str,
+                    right_lon: str, max_km: float) -> DataFrame:
+    """All pairs within ``max_km``, and some that are up to a few times further apart."""
+    return _candidates(left, right, left_lat, left_lon, right_lat, right_lon, max_km).drop("_squared_chord")
+
+
+def nearby(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str, right_lat: str, right_lon: str, max_km: float) -> DataFrame:
+    """Pairs within ``max_km`` with ``_squared_chord``, to compare with :func:`squared_chord`; no angle is computed for a pair."""
+    pairs = _candidates(left, right, left_lat, left_lon, right_lat, right_lon, max_km)
+    return pairs.filter(F.col("_squared_chord") <= F.lit(squared_chord(max_km)))
 
 
 def radius_join(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str, right_lat: str,
@@ -79,6 +103,8 @@ def radius_join(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str,
     Rows with a NULL coordinate have no pairs.  Column names of the two sides
     must not clash; the result holds both sides' columns and ``distance_col``.
     """
-    pairs = candidate_pairs(left, right, left_lat, left_lon, right_lat, right_lon, max_km)
+    # Distances are computed only for pairs whose chord is short enough, give or take ten centimetres.
+    pairs = _candidates(left, right, left_lat, left_lon, right_lat, right_lon, max_km).filter(
+        F.col("_squared_chord") <= F.lit(squared_chord(max_km + 1e-4))).drop("_squared_chord")
     dist = great_circle_km(F.col(left_lat), F.col(left_lon), F.col(right_lat), F.col(right_lon))
     return pairs.withColumn(distance_col, dist).filter(F.col(distance_col) <= F.lit(max_km))

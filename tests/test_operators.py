@@ -1,6 +1,7 @@
 """Operators against brute-force versions on small hand-made inputs with odd rows."""
 
 import datetime as dt
+from decimal import Decimal
 import math
 
 import numpy as np
@@ -261,3 +262,26 @@ def test_distinct_counts_over_overlapping_periods(spark):
     want = {(k, i): len({w for key, w, d in rows if key == k and w and d and lo <= d < hi}) for k in ("a", "b", None) for i, (lo, hi) in enumerate(periods)}
     assert got == {at: n for at, n in want.items() if n}
     assert distinct_in_periods(df.limit(0), ["k"], "who", "day", periods).count() == 0
+
+
+def _two_places(spark):
+    """Thirty made-up facilities in one town; every third has a second opportunity, some of them far from the first."""
+    rng = np.random.default_rng(3)
+    rows = [(f"{i:03d}-{k}", str(i), False, 41.88 + rng.random() * 0.05, -87.62 + rng.random() * 0.05, "Loop")
+            for i in range(30) for k in range(2 if i % 3 == 0 else 1)]
+    rows += [("gone", "1", True, 41.9, -87.6, "Loop"), ("nowhere", "2", False, None, None, "Loop")]
+    return spark.createDataFrame(rows, "opportunity_id STRING, spot_ref STRING, is_deleted BOOLEAN, latitude DOUBLE, longitude DOUBLE, market STRING")
+
+
+def test_sales_around_equal_those_of_neighbour_pairs(spark):
+    from stallwise.plans import pricing
+    from stallwise.plans.proximity import opportunity_neighbors
+
+    opportunities = _two_places(spark)
+    sales = spark.createDataFrame([(i, s, float(i + n), n + 1, Decimal(i * 7 + n)) for i in range(30) for n, s in enumerate(("12 Hrs", "3 Hrs", None)) if (i + n) % 4],
+                                  "parking_spot_id LONG, rate_segment STRING, rates DOUBLE, stays LONG, revenue DECIMAL(28,2)")
+    want = pricing.competitive_rates(opportunity_neighbors(opportunities), opportunities, sales)
+    got = pricing.rates_by_radius(pricing.sales_around(opportunities, sales))
+    assert got.schema == want.schema
+    rounded = lambda df: sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+    assert rounded(got) == rounded(want) and got.count() > 100

@@ -27,6 +27,17 @@ def test_period_filters_reach_the_stored_ledger_scan(spark):
     assert "PushedFilters" in plan and "created_date" in plan
 
 
+def test_neighbour_pairs_are_not_stored(spark):
+    """Their number grows with the square of a city's density."""
+    from stallwise.plans import pricing
+    from stallwise.plans.context import Run
+
+    root = data_dir("sf0.001")
+    pricing.competitive_rates_job(spark, root)
+    run = Run.of(spark, root)
+    assert run.is_stored("competitive_rates")
+
+
 def test_events_meet_only_facilities_with_slots_on_their_days(spark):
     from stallwise.plans import events
 
