@@ -273,6 +273,17 @@ def _two_places(spark):
     return spark.createDataFrame(rows, "opportunity_id STRING, spot_ref STRING, is_deleted BOOLEAN, latitude DOUBLE, longitude DOUBLE, market STRING")
 
 
+def test_facilities_nearby_gives_each_pair_once(spark):
+    from stallwise.plans.proximity import MICROCLIMATE_KM, facilities_nearby, spot_neighbors
+
+    opportunities = _two_places(spark)
+    facilities = spark.createDataFrame([(i, i * 10) for i in range(28)], "parking_spot_id LONG, worth LONG")
+    got = sorted(map(tuple, facilities_nearby(opportunities, facilities, MICROCLIMATE_KM).collect()))
+    pairs = {(r.origin_parking_spot_id, r.comp_parking_spot_id) for r in spot_neighbors(opportunities).collect()}
+    assert got == sorted((a, b, b * 10) for a, b in pairs if None not in (a, b) and a != b and max(a, b) < 28)
+    assert 100 < len(got) < 28 * 27
+
+
 def test_sales_around_equal_those_of_neighbour_pairs(spark):
     from stallwise.plans import pricing
     from stallwise.plans.proximity import opportunity_neighbors
