@@ -29,13 +29,14 @@ def test_period_filters_reach_the_stored_ledger_scan(spark):
 
 def test_neighbour_pairs_are_not_stored(spark):
     """Their number grows with the square of a city's density."""
-    from stallwise.plans import pricing
+    from stallwise.plans import pricing, proximity
     from stallwise.plans.context import Run
 
     root = data_dir("sf0.001")
-    pricing.competitive_rates_job(spark, root)
+    for job in (pricing.competitive_rates_job, proximity.opportunity_neighbors_job):
+        job(spark, root)
     run = Run.of(spark, root)
-    assert run.is_stored("competitive_rates")
+    assert run.is_stored("competitive_rates") and not run.is_stored("opportunity_neighbors")
 
 
 def test_events_meet_only_facilities_with_slots_on_their_days(spark):
