@@ -33,10 +33,10 @@ def test_neighbour_pairs_are_not_stored(spark):
     from stallwise.plans.context import Run
 
     root = data_dir("sf0.001")
-    for job in (pricing.competitive_rates_job, proximity.opportunity_neighbors_job):
+    for job in (pricing.competitive_rates_job, proximity.opportunity_neighbors_job, proximity.spot_neighbors_job):
         job(spark, root)
     run = Run.of(spark, root)
-    assert run.is_stored("competitive_rates") and not run.is_stored("opportunity_neighbors")
+    assert run.is_stored("competitive_rates") and not run.is_stored("opportunity_neighbors") and not run.is_stored("spot_neighbors")
 
 
 def test_events_meet_only_facilities_with_slots_on_their_days(spark):
