@@ -5,7 +5,8 @@ import re
 import pytest
 
 from conftest import data_dir
-from stallwise.plans import facilities
+from stallwise.plans import facilities, ledger, renters, reports
+from stallwise.plans.context import Run
 from stallwise.plans.refresh import MODEL_JOBS
 
 
@@ -30,7 +31,6 @@ def test_period_filters_reach_the_stored_ledger_scan(spark):
 def test_neighbour_pairs_are_not_stored(spark):
     """Their number grows with the square of a city's density."""
     from stallwise.plans import pricing, proximity
-    from stallwise.plans.context import Run
 
     root = data_dir("sf0.001")
     for job in (pricing.competitive_rates_job, proximity.opportunity_neighbors_job, proximity.spot_neighbors_job):
@@ -45,3 +45,11 @@ def test_events_meet_only_facilities_with_slots_on_their_days(spark):
     plan = _plan(events.event_inventory_job(spark, data_dir("sf0.001")))
     assert re.search(r"Join \[destination_id#\d+L, _day#\d+\]", plan)
     assert not re.search(r"Join \[destination_id#\d+L\]", plan)
+
+
+@pytest.mark.parametrize("job", [renters.renter_next_rental_job])
+def test_jobs_of_few_columns_store_no_rentals(spark, job):
+    root = data_dir("sf0.001") + "/."  # a run of its own
+    job(spark, root)
+    run = Run.of(spark, root)
+    assert not run.is_stored("current_rentals") and not run.is_stored("rental_ledger")
