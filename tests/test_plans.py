@@ -47,7 +47,7 @@ def test_events_meet_only_facilities_with_slots_on_their_days(spark):
     assert not re.search(r"Join \[destination_id#\d+L\]", plan)
 
 
-@pytest.mark.parametrize("job", [renters.renter_next_rental_job])
+@pytest.mark.parametrize("job", [renters.renter_next_rental_job, reports.portfolio_searches_job])
 def test_jobs_of_few_columns_store_no_rentals(spark, job):
     root = data_dir("sf0.001") + "/."  # a run of its own
     job(spark, root)
