@@ -53,3 +53,10 @@ def test_jobs_of_few_columns_store_no_rentals(spark, job):
     job(spark, root)
     run = Run.of(spark, root)
     assert not run.is_stored("current_rentals") and not run.is_stored("rental_ledger")
+
+
+def test_ledger_reads_each_rental_once(spark):
+    raw = Run.of(spark, data_dir("sf0.001")).raw
+    rates = raw("fx_quotes").selectExpr("exchange_date AS day", "usd_cad AS cad_exchange_rate")
+    plan = _plan(ledger.rental_ledger(raw("rentals"), raw("spots"), raw("cities"), rates))
+    assert plan.count("/rentals.parquet") == 1
