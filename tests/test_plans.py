@@ -48,7 +48,7 @@ def test_events_meet_only_facilities_with_slots_on_their_days(spark):
 
 
 @pytest.mark.parametrize("job", [renters.renter_next_rental_job, reports.portfolio_searches_job, reports.weekday_search_hours_job, ledger.rental_local_times_job, facilities.star_ratings_job,
-                                 facilities.period_sales_last_year_job])
+                                 facilities.period_sales_last_year_job, facilities.neighbor_revenue_job])
 def test_jobs_of_few_columns_store_no_rentals(spark, job):
     root = data_dir("sf0.001") + "/."  # a run of its own
     job(spark, root)
@@ -61,3 +61,12 @@ def test_ledger_reads_each_rental_once(spark):
     rates = raw("fx_quotes").selectExpr("exchange_date AS day", "usd_cad AS cad_exchange_rate")
     plan = _plan(ledger.rental_ledger(raw("rentals"), raw("spots"), raw("cities"), rates))
     assert plan.count("/rentals.parquet") == 1
+
+
+def test_a_shorter_search_finds_the_same_near_neighbours(spark):
+    from stallwise.plans import proximity
+
+    run = Run.of(spark, data_dir("sf0.001"))
+    whole, short = proximity.spot_neighbors_of(run), proximity.spot_neighbors_of(run, 0.25)
+    near = [sorted(map(str, pairs.filter("distance_miles <= 0.25").collect())) for pairs in (whole, short)]
+    assert near[0] == near[1] and short.count() < whole.count()
