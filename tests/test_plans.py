@@ -5,7 +5,7 @@ import re
 import pytest
 
 from conftest import data_dir
-from stallwise.plans import accounts, facilities, forecast, ledger, pacing, pricing, renters, reports
+from stallwise.plans import accounts, facilities, forecast, ledger, pacing, pricing, profile, renters, reports
 from stallwise.plans.context import Run
 from stallwise.plans.refresh import MODEL_JOBS
 
@@ -49,7 +49,8 @@ def test_events_meet_only_facilities_with_slots_on_their_days(spark):
 
 @pytest.mark.parametrize("job", [renters.renter_next_rental_job, reports.portfolio_searches_job, reports.weekday_search_hours_job, ledger.rental_local_times_job, facilities.star_ratings_job,
                                  facilities.period_sales_last_year_job, facilities.neighbor_revenue_job, forecast.demand_forecast_job, pacing.sales_backfill_job,
-                                 accounts.account_summary_job, pricing.rate_ladder_job, pricing.online_pricing_job, renters.renter_facts_job])
+                                 accounts.account_summary_job, pricing.rate_ladder_job, pricing.online_pricing_job, renters.renter_facts_job,
+                                 profile.facility_facts_job])
 def test_jobs_of_few_columns_store_no_rentals(spark, job):
     root = data_dir("sf0.001") + "/."  # a run of its own
     job(spark, root)
