@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stallwise.sources.store import read_parts, replace_parts
+from stallwise.sources.store import by_folder, read_parts, replace_parts
 from stallwise.sources.tables import SCHEMAS
 
 RENTALS_PER_PART = 1_000_000
@@ -31,9 +31,14 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, root).drop(PART)
 
 
-def latest_per_rental(rows: DataFrame) -> DataFrame:
-    newest = Window.partitionBy("rental_id").orderBy(F.col("exported_at").desc())
-    return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
+def merged_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The newest row of each rental, in ranges of rental ids; of equally new ones, the stored row stays.
+
+    Whole rows are shuffled once: ranges bring a rental's rows together and are also what its part's files hold.
+    """
+    rows = stored.withColumn("_stored", F.lit(True)).unionByName(batch.withColumn("_stored", F.lit(False)))
+    newest = Window.partitionBy(PART, "rental_id").orderBy(F.col("exported_at").desc(), F.col("_stored").desc())
+    return by_folder(rows, [PART, "rental_id"]).withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn", "_stored")
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, rentals_per_part: int = RENTALS_PER_PART) -> list[int]:
@@ -47,11 +52,11 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, rentals_per_pa
     stored = _stored(spark, root)
     batch = batch.withColumn(PART, F.floor(F.col("rental_id") / rentals_per_part)).select(*stored.columns)
     known = stored.filter(F.col(PART).isin(parts(batch))).select("rental_id", F.col("exported_at").alias("_stored_at"))
-    newer = latest_per_rental(batch).join(known, "rental_id", "left").filter(
+    latest = batch.groupBy("rental_id").agg(F.max("exported_at").alias("exported_at"), F.max(PART).alias(PART))
+    changed = parts(latest.join(known, "rental_id", "left").filter(
         F.col("_stored_at").isNull() | (F.col("exported_at") > F.col("_stored_at"))
-    ).drop("_stored_at")
-    changed = parts(newer)
+    ))
     if changed:
-        kept = stored.filter(F.col(PART).isin(changed)).join(newer.select("rental_id"), "rental_id", "left_anti")
-        replace_parts(kept.unionByName(newer), root, PART, changed)
+        touched = F.col(PART).isin(changed)
+        replace_parts(merged_rows(stored.filter(touched), batch.filter(touched)), root, PART, changed, spread=False)
     return changed

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from stallwise.sources.tables import read_table
 from stallwise.streaming.search_demand import run_search_demand_stream
-from stallwise.streaming.upsert import merge_batch, read_current
+from stallwise.streaming.upsert import PART, merge_batch, merged_rows, read_current
 
 
 def _truth(spark, root):
@@ -63,3 +63,11 @@ def test_merge_batches_keeps_latest_export_and_ignores_replays(spark):
     (changed,) = merge_batch(spark, table, one, 200)
     assert os.listdir(os.path.join(table, "rows", "version=4")).count(f"rental_group={changed}") == 1
     assert read_current(spark, table).count() == latest.count()
+
+
+def test_merge_shuffles_whole_rows_once(spark):
+    rentals = read_table(spark, data_dir("odd"), "rentals").withColumn(PART, F.floor(F.col("rental_id") / 200))
+    older, newer = rentals.filter(F.col("rental_id") % 3 < 2), rentals.filter(F.col("rental_id") % 3 > 0)
+    merged = merged_rows(older, newer)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert merged.count() == rentals.select("rental_id").distinct().count()
