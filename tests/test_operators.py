@@ -85,6 +85,24 @@ def test_radius_join_plan_has_no_nested_loop(spark):
     right = df.select(F.col("id").alias("r"), F.col("lat").alias("rlat"), F.col("lon").alias("rlon"))
     plan = radius_join(df, right, "lat", "lon", "rlat", "rlon", 2.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert [line for line in plan.splitlines() if "Join [_cx" in line and "Inner" in line]
+    assert not [line for line in plan.splitlines() if "Join [_cx" in line and "SIN(" in line]  # angles are computed once a point, not once a pair
+
+
+def test_radius_join_gives_great_circle_distances(spark):
+    df = spark.createDataFrame(POINTS, "id STRING, lat DOUBLE, lon DOUBLE")
+    pairs = radius_join(df.toDF("l", "llat", "llon"), df.toDF("r", "rlat", "rlon"), "llat", "llon", "rlat", "rlon", 20.0, "km")
+    assert pairs.columns == ["l", "llat", "llon", "r", "rlat", "rlon", "km"]
+    rows = pairs.withColumn("want", great_circle_km(*map(F.col, ("llat", "llon", "rlat", "rlon")))).collect()
+    assert len(rows) > len(POINTS) and all(r.km == r.want for r in rows)
+
+
+def test_miles_are_rounded_half_up(spark):
+    from stallwise.plans.proximity import _two_places
+
+    values = [0.0, 0.004, 0.005, 0.125, 0.285, 0.995, 0.29499999999, 0.615, 0.61500000001, *(i / 997 for i in range(1000))]
+    rows = spark.createDataFrame([(v,) for v in values], "x DOUBLE").select(_two_places(F.col("x")).alias("got"), F.round("x", 2).alias("want")).collect()
+    assert all(r.got == r.want for r in rows)
 
 
 def test_great_circle_null_and_coincident(spark):
